@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.prepare import product_attributes, shopper_attributes
+from shoplens.operators.prepare import product_attributes
 
 AMOUNT = "sales_amount"
 
@@ -50,7 +50,7 @@ def with_products(per_key: DataFrame, catalog: DataFrame, columns: list[str]) ->
 
 def with_shoppers(per_key: DataFrame, shoppers: DataFrame, columns: list[str]) -> DataFrame:
     """Attach shopper attributes (copies count once); unknown keys get NULLs."""
-    attrs = shopper_attributes(shoppers).select("customer_key", *columns)
+    attrs = shoppers.select("customer_key", *columns).distinct()
     return per_key.join(attrs, on="customer_key", how="left")
 
 

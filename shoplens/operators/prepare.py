@@ -30,11 +30,11 @@ def repair_catalog(catalog: DataFrame, value: str = OTHERS) -> DataFrame:
 def shopper_attributes(shoppers: DataFrame) -> DataFrame:
     """One row per customer key with the attributes carried onto sales lines.
 
-    Rows repeating a key are identical copies, so any one of them stands for
-    the customer. The aggregation leaves the result hash-partitioned by
-    ``customer_key``, which a following join on the key reuses.
+    Rows repeating a key are identical copies, so the distinct rows are one
+    per customer. Distinct runs as a hash aggregation with map-side
+    combining, and leaves the result partitioned by its columns.
     """
-    return shoppers.select("customer_key", *SHOPPER_ATTRIBUTES).dropDuplicates(["customer_key"])
+    return shoppers.select("customer_key", *SHOPPER_ATTRIBUTES).distinct()
 
 
 def product_attributes(catalog: DataFrame) -> DataFrame:

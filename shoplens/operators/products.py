@@ -142,18 +142,33 @@ def category_drill_down(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Subtotals along category > sub-category > model, with a grouping id.
 
     grouping_id 0 is per model, 1 per sub-category, 3 per category and 7 the
-    grand total. Lines are first reduced to one row per (product, order,
-    customer), which keeps every distinct order and customer, before the
-    roll-up expands them over the four levels.
+    grand total. Revenue rolls up from one row per product. Distinct orders
+    and customers each roll up from the distinct (product, order) and
+    (product, customer) pairs, with one distinct count per roll-up, so each
+    expands narrow rows four times instead of expanding every line twelve
+    times for two distinct counts at once. The three small results are
+    matched on the level and its (possibly NULL) keys.
     """
-    reduced = lines.groupBy("product_key", "order_number", "customer_key").agg(F.sum(AMOUNT).alias("revenue"))
-    attrs = with_products(reduced, catalog, DRILL_LEVELS)
-    return (attrs.rollup(*DRILL_LEVELS)
-            .agg(F.grouping_id().cast("bigint").alias("grouping_id"),
-                 F.sum("revenue").cast(REV).alias("revenue"),
-                 F.countDistinct("order_number").alias("orders"),
-                 F.countDistinct("customer_key").alias("customers"))
-            .select(*DRILL_LEVELS, "grouping_id", "revenue", "orders", "customers"))
+    def rolled(df: DataFrame, *aggs) -> DataFrame:
+        return (with_products(df, catalog, DRILL_LEVELS).rollup(*DRILL_LEVELS)
+                .agg(F.grouping_id().cast("bigint").alias("grouping_id"), *aggs))
+
+    revenue = rolled(per_product(lines).select("product_key", "revenue"),
+                     F.sum("revenue").cast(REV).alias("revenue"))
+    orders = rolled(lines.select("product_key", "order_number").distinct(),
+                    F.countDistinct("order_number").alias("orders"))
+    buyers = rolled(lines.select("product_key", "customer_key").distinct(),
+                    F.countDistinct("customer_key").alias("customers"))
+
+    def same_level(left: DataFrame, right: DataFrame) -> list:
+        return [left["grouping_id"] == right["grouping_id"]] + [left[c].eqNullSafe(right[c]) for c in DRILL_LEVELS]
+
+    joined = revenue.join(orders, on=same_level(revenue, orders), how="left")
+    joined = joined.select(*[revenue[c] for c in DRILL_LEVELS], revenue["grouping_id"], "revenue", "orders")
+    result = joined.join(buyers, on=same_level(joined, buyers), how="left")
+    return result.select(*[joined[c] for c in DRILL_LEVELS], joined["grouping_id"], "revenue",
+                         F.coalesce(F.col("orders"), F.lit(0)).alias("orders"),
+                         F.coalesce(F.col("customers"), F.lit(0)).alias("customers"))
 
 
 # DuckDB statements of the same results.

@@ -9,8 +9,6 @@ here.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,22 +21,55 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds an incompatible type."""
 
 
-@dataclass(frozen=True)
 class Star:
-    """The five input tables, typed as declared in ``schemas``."""
+    """The five input tables, typed as declared in ``schemas``.
+
+    Tables given as DataFrames are used as they are; the others are read on
+    first use through ``loader``, so a query that needs one table reads only
+    that table's metadata.
+    """
 
-    order_lines: DataFrame
-    shoppers: DataFrame
-    catalog: DataFrame
-    day_calendar: DataFrame
-    monthly_budget: DataFrame
+    def __init__(self, order_lines: DataFrame | None = None, shoppers: DataFrame | None = None,
+                 catalog: DataFrame | None = None, day_calendar: DataFrame | None = None,
+                 monthly_budget: DataFrame | None = None, loader=None):
+        self._tables = {"order_lines": order_lines, "shoppers": shoppers, "catalog": catalog,
+                        "day_calendar": day_calendar, "monthly_budget": monthly_budget}
+        self._loader = loader
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if self._tables[name] is None:
+            if self._loader is None:
+                raise ValueError(f"table {name} was not given")
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
+
+    @property
+    def order_lines(self) -> DataFrame:
+        return self.table("order_lines")
+
+    @property
+    def shoppers(self) -> DataFrame:
+        return self.table("shoppers")
+
+    @property
+    def catalog(self) -> DataFrame:
+        return self.table("catalog")
+
+    @property
+    def day_calendar(self) -> DataFrame:
+        return self.table("day_calendar")
+
+    @property
+    def monthly_budget(self) -> DataFrame:
+        return self.table("monthly_budget")
 
     def items(self):
         return [(name, self.table(name)) for name in TABLES]
 
+    def __repr__(self) -> str:
+        loaded = [n for n, df in self._tables.items() if df is not None]
+        return f"Star(loaded={loaded})"
+
 
 def _strict_cast(column: Column, source: T.DataType, target: T.DataType, name: str) -> Column:
     """Cast that fails on values the target type cannot hold."""
@@ -81,8 +112,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def load_star(spark: SparkSession, base_dir: str) -> Star:
-    """Read all five tables of the star from ``base_dir``."""
-    return Star(**{name: read_table(spark, base_dir, name) for name in TABLES})
+    """The five tables of the star stored under ``base_dir``, each read on first use."""
+    return Star(loader=lambda name: read_table(spark, base_dir, name))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

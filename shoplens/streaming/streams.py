@@ -10,14 +10,11 @@ how a scheduled job or a test drives the stream.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.columns import utc_date
-from shoplens.session import list_children, path_exists
 from shoplens.sources.schemas import ALL_LINE_COLUMNS, LINE_COLUMNS, ORDER_LINES
 
 
@@ -91,41 +88,35 @@ def start_late_arrivals(spark: SparkSession, source: str, output: str, checkpoin
 # Deduplication of re-sent lines ---------------------------------------------------
 
 def start_dedup_lines(spark: SparkSession, source: str, output: str, checkpoint: str,
-                      max_gap_days: int = 30, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_gap_days: int | None = None,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep each line's first arrival; drop exact repeats and later re-sends.
 
-    Within a micro-batch, copies collapse to their earliest arrival. Across
-    batches, a line is new unless an equal line (NULL equal to NULL) was
-    already written; only lines written within ``max_gap_days`` before the
-    batch's earliest arrival are looked at, since copies arrive at most that
-    far apart. The written lines themselves are the set of seen lines, so a
-    restart keeps it; a replayed batch overwrites its own folder.
+    A streaming aggregation keyed on the seven business columns (NULL equal to
+    NULL) keeps the earliest arrival of every line in the state store, which is
+    partitioned by key across the cluster and checkpointed, so a restart keeps
+    the set of seen lines. Each micro-batch writes the lines it touched to its
+    own folder: a new line is written in the batch it first arrives; a later
+    copy rewrites the same earliest arrival. ``read_dedup_lines`` keeps one row
+    per line. ``max_gap_days`` bounds the state with a watermark and is only
+    safe when the source guarantees copies arrive at most that far apart.
     """
     lines = order_line_stream(spark, source, max_files_per_trigger)
+    if max_gap_days is not None:
+        lines = lines.withWatermark("loaded_at", f"{max_gap_days} days")
+    firsts = lines.groupBy(*LINE_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*LINE_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
-        earliest = batch.agg(F.min(F.unix_micros("loaded_at"))).first()[0]
-        if earliest is None:
-            return
-        new = firsts
-        if path_exists(spark, output) and any(c.startswith("batch_id=") for c in list_children(spark, output)):
-            horizon = (dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-                       + dt.timedelta(microseconds=earliest) - dt.timedelta(days=max_gap_days))
-            seen = (spark.read.parquet(output)
-                    .where((F.col("batch_id") < batch_id) & (F.col("loaded_at") >= F.lit(horizon)))
-                    .select(*LINE_COLUMNS))
-            same = [firsts[c].eqNullSafe(seen[c]) for c in LINE_COLUMNS]
-            new = firsts.join(seen, on=same, how="left_anti")
-        new.select(*ALL_LINE_COLUMNS).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-
-    return (lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
+    return (firsts.writeStream.outputMode("update").foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-def read_dedup_lines(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*ALL_LINE_COLUMNS)
 
+def read_dedup_lines(spark: SparkSession, output: str) -> DataFrame:
+    """One row per distinct line with its earliest arrival."""
+    written = spark.read.parquet(output)
+    return written.groupBy(*LINE_COLUMNS).agg(F.min("loaded_at").alias("loaded_at")).select(*ALL_LINE_COLUMNS)
 
 
 # DuckDB statements of the final results, over the whole table at once.
