@@ -119,13 +119,17 @@ def product_band_revenue(lines: DataFrame, catalog: DataFrame, cuts: tuple | Non
         F.sum("total").cast("decimal(29,4)").alias("revenue"))
 
 
-def repeat_buyer_summary(lines: DataFrame) -> DataFrame:
-    """Customers with more than one distinct order against those with one.
+def repeat_buyer_summary(lines: DataFrame, basis: str = "orders") -> DataFrame:
+    """Customers who bought more than once against those who bought once.
 
-    The share is taken over the at most two result rows.
+    ``basis='orders'`` counts distinct orders per customer; ``basis='lines'``
+    counts lines with an order number, the stricter reading under which one
+    two-line order already makes a repeat buyer. The share is taken over the
+    at most two result rows.
     """
+    measure = F.countDistinct("order_number") if basis == "orders" else F.count("order_number")
     per = (lines.where(F.col("customer_key").isNotNull()).groupBy("customer_key")
-           .agg(F.countDistinct("order_number").alias("orders"), F.sum(AMOUNT).alias("revenue")))
+           .agg(measure.alias("orders"), F.sum(AMOUNT).alias("revenue")))
     typed = per.withColumn("buyer_type", F.when(F.col("orders") > 1, F.lit("Repeat Buyer"))
                            .otherwise(F.lit("One-Time Buyer")))
     groups = typed.groupBy("buyer_type").agg(F.count(F.lit(1)).alias("customers"),
@@ -135,13 +139,20 @@ def repeat_buyer_summary(lines: DataFrame) -> DataFrame:
                          "revenue")
 
 
-def customer_gender_distribution(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Ordering customers per gender text, with their share of all of them."""
+def customer_distribution(lines: DataFrame, shoppers: DataFrame, by: str = "gender") -> DataFrame:
+    """Ordering customers per value of a shopper attribute, with their share.
+
+    Unknown customers and NULL values form one NULL group.
+    """
     buyers = lines.where(F.col("customer_key").isNotNull()).select("customer_key").distinct()
-    groups = with_shoppers(buyers, shoppers, ["gender"]).groupBy("gender").agg(
-        F.count(F.lit(1)).alias("customers"))
+    groups = with_shoppers(buyers, shoppers, [by]).groupBy(by).agg(F.count(F.lit(1)).alias("customers"))
     everyone = F.sum("customers").over(Window.partitionBy())
-    return groups.select("gender", "customers", pct_of(F.col("customers"), everyone).alias("pct_of_customers"))
+    return groups.select(by, "customers", pct_of(F.col("customers"), everyone).alias("pct_of_customers"))
+
+
+def customer_gender_distribution(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Ordering customers per gender text, with their share of all of them."""
+    return customer_distribution(lines, shoppers, "gender")
 
 
 # DuckDB statements of the same results.

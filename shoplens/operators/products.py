@@ -138,7 +138,8 @@ def product_scorecard(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 DRILL_LEVELS = ["category", "sub_category", "model_name"]
 
 
-def category_drill_down(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def category_drill_down(lines: DataFrame, catalog: DataFrame, where=None,
+                        levels: list[str] | None = None) -> DataFrame:
     """Subtotals along category > sub-category > model, with a grouping id.
 
     grouping_id 0 is per model, 1 per sub-category, 3 per category and 7 the
@@ -148,9 +149,16 @@ def category_drill_down(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     expands narrow rows four times instead of expanding every line twelve
     times for two distinct counts at once. The three small results are
     matched on the level and its (possibly NULL) keys.
+
+    ``where`` (a Column over order-line columns) slices the lines first, as a
+    dashboard slicer does; ``levels`` replaces the catalog hierarchy.
     """
+    levels = levels or DRILL_LEVELS
+    if where is not None:
+        lines = lines.where(where)
+
     def rolled(df: DataFrame, *aggs) -> DataFrame:
-        return (with_products(df, catalog, DRILL_LEVELS).rollup(*DRILL_LEVELS)
+        return (with_products(df, catalog, levels).rollup(*levels)
                 .agg(F.grouping_id().cast("bigint").alias("grouping_id"), *aggs))
 
     revenue = rolled(per_product(lines).select("product_key", "revenue"),
@@ -161,12 +169,12 @@ def category_drill_down(lines: DataFrame, catalog: DataFrame) -> DataFrame:
                     F.countDistinct("customer_key").alias("customers"))
 
     def same_level(left: DataFrame, right: DataFrame) -> list:
-        return [left["grouping_id"] == right["grouping_id"]] + [left[c].eqNullSafe(right[c]) for c in DRILL_LEVELS]
+        return [left["grouping_id"] == right["grouping_id"]] + [left[c].eqNullSafe(right[c]) for c in levels]
 
     joined = revenue.join(orders, on=same_level(revenue, orders), how="left")
-    joined = joined.select(*[revenue[c] for c in DRILL_LEVELS], revenue["grouping_id"], "revenue", "orders")
+    joined = joined.select(*[revenue[c] for c in levels], revenue["grouping_id"], "revenue", "orders")
     result = joined.join(buyers, on=same_level(joined, buyers), how="left")
-    return result.select(*[joined[c] for c in DRILL_LEVELS], joined["grouping_id"], "revenue",
+    return result.select(*[joined[c] for c in levels], joined["grouping_id"], "revenue",
                          F.coalesce(F.col("orders"), F.lit(0)).alias("orders"),
                          F.coalesce(F.col("customers"), F.lit(0)).alias("customers"))
 

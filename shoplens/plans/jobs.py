@@ -8,6 +8,7 @@ also cuts the lineage of what was computed.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,8 @@ def audit_star(star: Star, output: str) -> DataFrame:
     counts = {("order_lines", check): n for check, n in
               stored_lines.agg(*[F.count_if(F.col(c)).alias(c) for c in LINE_CHECKS]).first().asDict().items()}
 
+    # Small tables: write their offending rows, then count everything in one job.
+    small_counts = []
     for name, df in star.items():
         if name == "order_lines":
             continue
@@ -61,22 +64,27 @@ def audit_star(star: Star, output: str) -> DataFrame:
         marked = df.select("*", null_condition(df, cols).alias("null_rows"),
                            sentinel_condition(df, cols).alias("sentinel_rows"))
         stored = write_table(marked.where(F.col("null_rows") | F.col("sentinel_rows")), f"{quarantine}/{name}")
-        row = stored.agg(F.count_if("null_rows").alias("n"), F.count_if("sentinel_rows").alias("s")).first()
-        counts[(name, "null_rows")] = row["n"]
-        if name in ("shoppers", "catalog"):
-            counts[(name, "sentinel_rows")] = row["s"]
-
+        small_counts.append(stored.agg(F.count_if("null_rows").alias("null_rows"),
+                                       F.count_if("sentinel_rows").alias("sentinel_rows"))
+                            .select(F.lit(name).alias("table_name"), "null_rows", "sentinel_rows"))
+    for row in reduce(DataFrame.unionByName, small_counts).collect():
+        counts[(row["table_name"], "null_rows")] = row["null_rows"]
+        if row["table_name"] in ("shoppers", "catalog"):
+            counts[(row["table_name"], "sentinel_rows")] = row["sentinel_rows"]
+
+    order_counts = []
     for check, column in (("order_many_customers", "customer_key"), ("order_many_dates", "order_date")):
         stored = write_table(dependency_violations(star.order_lines, "order_number", column), f"{quarantine}/{check}")
-        counts[("order_lines", check)] = stored.count()
-
-    parts = []
-    for name, df in star.items():
-        size = distinct_row_count(df).first()
-        counts[(name, "rows")] = size["row_count"]
-        counts[(name, "duplicate_rows")] = size["row_count"] - size["distinct_rows"]
-    for (name, check), n in counts.items():
-        parts.append((check, name, int(n)))
+        order_counts.append(stored.agg(F.count(F.lit(1)).alias("n")).select(F.lit(check).alias("check"), "n"))
+    for row in reduce(DataFrame.unionByName, order_counts).collect():
+        counts[("order_lines", row["check"])] = row["n"]
+
+    sizes = reduce(DataFrame.unionByName, [distinct_row_count(df).select(F.lit(name).alias("table_name"), "*")
+                                           for name, df in star.items()])
+    for size in sizes.collect():
+        counts[(size["table_name"], "rows")] = size["row_count"]
+        counts[(size["table_name"], "duplicate_rows")] = size["row_count"] - size["distinct_rows"]
+    parts = [(check, name, int(n)) for (name, check), n in counts.items()]
     report = star.order_lines.sparkSession.createDataFrame(parts, "check string, table_name string, violations bigint")
     return write_table(report.coalesce(1), f"{output}/audit_report")
 
@@ -88,10 +96,11 @@ def prepare_sales_table(star: Star, output: str) -> DataFrame:
     ``sales`` under ``output``, and checks that the sales table has exactly
     one row per order line.
     """
-    audit_star(star, f"{output}/audit")
+    report = audit_star(star, f"{output}/audit")
     repaired = write_table(repair_catalog(star.catalog), f"{output}/catalog_repaired")
     sales = write_table(build_sales(star.order_lines, star.shoppers, repaired), f"{output}/sales")
-    stored, expected = sales.count(), star.order_lines.count()
+    expected = report.where((F.col("check") == "rows") & (F.col("table_name") == "order_lines")).first()["violations"]
+    stored = sales.count()
     if stored != expected:
         raise RuntimeError(f"sales table has {stored} rows for {expected} order lines")
     return sales
