@@ -23,7 +23,7 @@ def revenue() -> Column:
 
 
 def line_count() -> Column:
-    """Lines that carry an order number (the reference counts these as orders)."""
+    """Lines that carry an order number (the order measures count these lines)."""
     return F.count("order_number").alias("order_lines")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import mean_of
+from shoplens.functions.columns import mean_of, pct_of
 from shoplens.operators.base import AMOUNT
 
 _PERIODS = {
@@ -76,6 +76,18 @@ def quarterly_budget_variance(lines: DataFrame, budget: DataFrame) -> DataFrame:
     return budget_variance(lines, budget, "quarter")
 
 
+def budget_attainment_by_quarter(lines: DataFrame, budget: DataFrame) -> DataFrame:
+    """Quarterly actual as a percentage of budget, on quarters present on both sides.
+
+    A ratio, unlike the variance, compares quarters of different size; it is
+    NULL where the budget is zero or NULL.
+    """
+    matched = actual_vs_budget(lines, budget, "quarter")
+    return matched.select("year", "quarter", F.col("actual").cast("decimal(29,4)").alias("actual"),
+                          F.col("budget").cast("decimal(29,4)").alias("budget"),
+                          pct_of(F.col("actual"), F.col("budget")).alias("attainment_pct"))
+
+
 def budget_report(lines: DataFrame, budget: DataFrame) -> DataFrame:
     """Every month present on either side, with variance and, where both exist, a flag."""
     actual = actual_by(lines).withColumn("_has_lines", F.lit(True))
@@ -180,3 +192,8 @@ MONTHLY_KPI_TREND_SQL = (
     "CAST(o.orders AS BIGINT) AS orders, CAST(c.customers AS BIGINT) AS customers, o.aov AS avg_order_value, "
     "CAST(b.budget AS DECIMAL(29,4)) AS budget FROM o JOIN c ON o.y = c.y AND o.m = c.m "
     "LEFT JOIN bm b ON o.y = b.y AND o.m = b.m")
+BUDGET_ATTAINMENT_BY_QUARTER_SQL = (
+    f"WITH {_ACTUAL_Q}, {_BUDGET_Q} SELECT CAST(s.y AS INTEGER) AS year, CAST(s.q AS INTEGER) AS quarter, "
+    "CAST(s.actual AS DECIMAL(29,4)) AS actual, CAST(b.budget AS DECIMAL(29,4)) AS budget, "
+    "round(CAST(s.actual AS DOUBLE) * 100.0 / NULLIF(CAST(b.budget AS DOUBLE), 0), 2) AS attainment_pct "
+    "FROM sq s JOIN bq b ON s.y = b.y AND s.q = b.q")

@@ -179,6 +179,24 @@ def category_drill_down(lines: DataFrame, catalog: DataFrame, where=None,
                          F.coalesce(F.col("customers"), F.lit(0)).alias("customers"))
 
 
+def product_repeat_rate(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per product, its buyers and the buyers who bought it in more than one order.
+
+    Tells lines that customers come back for from one-off buys. Orders are
+    distinct order numbers; lines without a customer are left out. Distinct
+    (product, customer, order) triples are formed first (map-side), then
+    counted per (product, customer) and per product, so a product or customer
+    holding a third of all lines is spread over tasks by the other keys.
+    """
+    bought = (lines.where(F.col("customer_key").isNotNull())
+              .groupBy("product_key", "customer_key").agg(F.countDistinct("order_number").alias("orders")))
+    per = bought.groupBy("product_key").agg(F.count(F.lit(1)).alias("buyers"),
+                                            F.count_if(F.col("orders") > 1).alias("repeat_buyers"))
+    named = with_products(per, catalog, ["product_name"])
+    return named.select("product_key", "product_name", "buyers", "repeat_buyers",
+                        pct_of(F.col("repeat_buyers"), F.col("buyers")).alias("repeat_pct"))
+
+
 # DuckDB statements of the same results.
 
 _JOINED = "order_lines l LEFT JOIN repaired_catalog c ON l.product_key = c.product_key"
@@ -250,3 +268,11 @@ CATEGORY_DRILL_DOWN_SQL = (
     "CAST(sum(l.sales_amount) AS DECIMAL(29,4)) AS revenue, CAST(count(DISTINCT l.order_number) AS BIGINT) AS orders, "
     f"CAST(count(DISTINCT l.customer_key) AS BIGINT) AS customers FROM {_JOINED} "
     "GROUP BY ROLLUP (c.category, c.sub_category, c.model_name)")
+PRODUCT_REPEAT_RATE_SQL = (
+    f"WITH {REPAIRED_CATALOG_CTE}, b AS (SELECT product_key, customer_key, count(DISTINCT order_number) AS o "
+    "FROM order_lines WHERE customer_key IS NOT NULL GROUP BY 1, 2), p AS (SELECT product_key, count(*) AS buyers, "
+    "count(CASE WHEN o > 1 THEN 1 END) AS repeat_buyers FROM b GROUP BY 1) "
+    "SELECT p.product_key, c.product_name, CAST(p.buyers AS BIGINT) AS buyers, "
+    "CAST(p.repeat_buyers AS BIGINT) AS repeat_buyers, "
+    "round(CAST(p.repeat_buyers AS DOUBLE) * 100.0 / CAST(p.buyers AS DOUBLE), 2) AS repeat_pct "
+    "FROM p LEFT JOIN repaired_catalog c ON p.product_key = c.product_key")

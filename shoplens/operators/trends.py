@@ -57,6 +57,30 @@ def new_and_returning_customers(lines: DataFrame) -> DataFrame:
                  F.count_if(F.col("period") > F.col("first_period")).alias("returning_customers")))
 
 
+def customer_cohort_retention(lines: DataFrame) -> DataFrame:
+    """Share of each first-order-month cohort that orders in each later month.
+
+    A customer's cohort is the month of its earliest dated line. For every
+    cohort and every month in which some of its customers ordered, returns
+    the months since the cohort month, the cohort's active customers that
+    month, the cohort size and the active share. Lines are reduced to
+    distinct (customer, month) pairs before the per-customer window, so one
+    customer with a third of all lines is still one row per month; the
+    cohort totals come from a window over the few result rows per cohort.
+    """
+    months = (lines.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+              .select("customer_key", (F.year("order_date") * 12 + F.month("order_date") - 1).alias("period"))
+              .distinct())
+    tagged = months.withColumn("cohort", F.min("period").over(Window.partitionBy("customer_key")))
+    active = tagged.groupBy("cohort", "period").agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("period") == F.col("cohort"), F.col("customers"))).over(Window.partitionBy("cohort"))
+    return active.select((F.floor(F.col("cohort") / 12)).cast("int").alias("cohort_year"),
+                         (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+                         (F.col("period") - F.col("cohort")).cast("int").alias("months_since_first"),
+                         "customers", size.alias("cohort_size"),
+                         pct_of(F.col("customers"), size).alias("retention_pct"))
+
+
 MONTH_OVER_MONTH_SQL = (
     "SELECT CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, CAST(r AS DECIMAL(29,4)) AS revenue, "
     "CAST(r - lag(r) OVER (ORDER BY y, m) AS DECIMAL(30,4)) AS difference FROM (SELECT year(order_date) AS y, "
@@ -79,3 +103,13 @@ NEW_AND_RETURNING_CUSTOMERS_SQL = (
     "CAST(count(CASE WHEN cm.p = f.fp THEN 1 END) AS BIGINT) AS new_customers, "
     "CAST(count(CASE WHEN cm.p > f.fp THEN 1 END) AS BIGINT) AS returning_customers "
     "FROM cm JOIN f ON cm.customer_key = f.customer_key GROUP BY 1, 2")
+CUSTOMER_COHORT_RETENTION_SQL = (
+    "WITH cm AS (SELECT DISTINCT customer_key, year(order_date) * 12 + month(order_date) - 1 AS p "
+    "FROM order_lines WHERE customer_key IS NOT NULL AND order_date IS NOT NULL), "
+    "f AS (SELECT customer_key, min(p) AS c FROM cm GROUP BY customer_key), "
+    "a AS (SELECT f.c, cm.p, count(*) AS n FROM cm JOIN f ON cm.customer_key = f.customer_key GROUP BY 1, 2), "
+    "s AS (SELECT c, n AS size FROM a WHERE p = c) "
+    "SELECT CAST(a.c // 12 AS INTEGER) AS cohort_year, CAST(a.c % 12 + 1 AS INTEGER) AS cohort_month, "
+    "CAST(a.p - a.c AS INTEGER) AS months_since_first, CAST(a.n AS BIGINT) AS customers, "
+    "CAST(s.size AS BIGINT) AS cohort_size, round(CAST(a.n AS DOUBLE) * 100.0 / CAST(s.size AS DOUBLE), 2) AS retention_pct "
+    "FROM a JOIN s ON a.c = s.c")

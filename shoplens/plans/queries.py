@@ -306,6 +306,10 @@ def new_and_returning_customers(spark: SparkSession, base_dir: str) -> DataFrame
     return trends.new_and_returning_customers(_lines(spark, base_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.customer_cohort_retention(_lines(spark, base_dir))
+
+
 def customer_line_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return fulfilment.customer_line_volume(_lines(spark, base_dir))
 
@@ -377,6 +381,11 @@ def category_drill_down(spark: SparkSession, base_dir: str) -> DataFrame:
     return products.category_drill_down(star.order_lines, star.catalog)
 
 
+def product_repeat_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = _star(spark, base_dir)
+    return products.product_repeat_rate(star.order_lines, star.catalog)
+
+
 def product_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     star = _star(spark, base_dir)
     return products.product_scorecard(star.order_lines, star.catalog)
@@ -406,6 +415,11 @@ def monthly_budget_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return budget_ops.monthly_budget_flags(star.order_lines, star.monthly_budget)
 
 
+def budget_attainment_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = _star(spark, base_dir)
+    return budget_ops.budget_attainment_by_quarter(star.order_lines, star.monthly_budget)
+
+
 def quarterly_budget_variance(spark: SparkSession, base_dir: str) -> DataFrame:
     star = _star(spark, base_dir)
     return budget_ops.quarterly_budget_variance(star.order_lines, star.monthly_budget)

@@ -188,3 +188,32 @@ def test_tie_at_top_k_boundary_breaks_by_key(spark):
                                         "sub_category string, category string, model_name string, status string")
     top = [r.product_key for r in products.top_products_share(lines, catalog).collect()]
     assert top == list(range(10))
+
+
+def test_cohort_retention(star):
+    rows = {(r.cohort_year, r.cohort_month, r.months_since_first): (r.customers, r.cohort_size, r.retention_pct)
+            for r in trends.customer_cohort_retention(star.order_lines).collect()}
+    # Customers 1 and 2 start in January 2020; only customer 1 comes back.
+    assert rows == {
+        (2020, 1, 0): (2, 2, 100.0), (2020, 1, 1): (1, 2, 50.0), (2020, 1, 3): (1, 2, 50.0),
+        (2020, 1, 11): (1, 2, 50.0), (2020, 1, 12): (1, 2, 50.0),
+        (2020, 2, 0): (2, 2, 100.0), (2020, 2, 10): (1, 2, 50.0),
+        (2020, 4, 0): (1, 1, 100.0),
+    }
+
+
+def test_product_repeat_rate(star):
+    rows = {r.product_key: (r.product_name, r.buyers, r.repeat_buyers, r.repeat_pct)
+            for r in products.product_repeat_rate(star.order_lines, star.catalog).collect()}
+    # Customer 1 buys the helmet in three orders; everyone else buys a product once.
+    assert rows == {10: ("Trail Bike", 2, 0, 0.0), 11: ("Trail Bike", 2, 0, 0.0), 20: ("Helmet", 3, 1, 33.33),
+                    30: ("Bolt", 2, 0, 0.0), 99: (None, 1, 0, 0.0)}
+
+
+def test_budget_attainment_by_quarter(star):
+    rows = {(r.year, r.quarter): (r.actual, r.budget, r.attainment_pct)
+            for r in budget.budget_attainment_by_quarter(star.order_lines, star.monthly_budget).collect()}
+    # 2020 Q4 has sales but no budget, so it is left out.
+    assert rows == {(2020, 1): (Decimal("2205"), Decimal("2105"), 104.75),
+                    (2020, 2): (Decimal("1300"), Decimal("1500"), 86.67),
+                    (2021, 1): (Decimal("50"), Decimal("200"), 25.0)}
