@@ -98,18 +98,27 @@ def start_dedup_lines(spark: SparkSession, source: str, output: str, checkpoint:
     the set of seen lines. Each micro-batch writes the lines it touched to its
     own folder: a new line is written in the batch it first arrives; a later
     copy rewrites the same earliest arrival. ``read_dedup_lines`` keeps one row
-    per line. ``max_gap_days`` bounds the state with a watermark and is only
-    safe when the source guarantees copies arrive at most that far apart.
+    per line.
+
+    ``max_gap_days`` bounds the state instead: a watermark on the arrival time
+    lets each line's key expire ``max_gap_days`` after it was first seen, and
+    the first copy the stream sees is kept (among copies that land in the
+    same micro-batch, any one). It is only safe when the source guarantees
+    copies arrive at most that far apart; a copy after the gap is written
+    again and collapsed by ``read_dedup_lines``.
     """
     lines = order_line_stream(spark, source, max_files_per_trigger)
-    if max_gap_days is not None:
-        lines = lines.withWatermark("loaded_at", f"{max_gap_days} days")
-    firsts = lines.groupBy(*LINE_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
+    if max_gap_days is None:
+        firsts, mode = lines.groupBy(*LINE_COLUMNS).agg(F.min("loaded_at").alias("loaded_at")), "update"
+    else:
+        firsts = (lines.withWatermark("loaded_at", f"{max_gap_days} days")
+                  .dropDuplicatesWithinWatermark(LINE_COLUMNS))
+        mode = "append"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    return (firsts.writeStream.outputMode("update").foreachBatch(write_batch)
+    return (firsts.writeStream.outputMode(mode).foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

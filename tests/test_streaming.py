@@ -76,6 +76,21 @@ def test_dedup_equals_collapse(spark, star, scratch):
     assert normalized(got.collect()) == normalized(collapse_resent_lines(star.order_lines).collect())
 
 
+def test_bounded_dedup_keeps_every_line_once(spark, star, scratch):
+    def start(spark, landing, out, ckpt):
+        return streams.start_dedup_lines(spark, landing, out, ckpt, max_gap_days=3650)
+
+    out = run_in_three_arrivals(spark, star, scratch, start)
+    got = streams.read_dedup_lines(spark, out)
+    keys = ALL_LINE_COLUMNS[:-1]
+    assert ALL_LINE_COLUMNS[-1] == "loaded_at"
+    assert normalized(got.select(*keys).collect()) == \
+        normalized(collapse_resent_lines(star.order_lines).select(*keys).collect())
+    # Each kept arrival is the arrival of one of the line's copies.
+    copies = star.order_lines.select(*ALL_LINE_COLUMNS).distinct()
+    assert got.join(copies, on=[got[c].eqNullSafe(copies[c]) for c in ALL_LINE_COLUMNS], how="left_anti").count() == 0
+
+
 def test_incremental_load_stops_and_resumes(spark, star, scratch):
     target = os.path.join(scratch, "sales")
     lines, shoppers, catalog = star.order_lines, star.shoppers, star.catalog
