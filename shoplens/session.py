@@ -10,8 +10,13 @@ from pyspark.sql import SparkSession
 
 # Settings that suit the jobs at any size: adaptive execution re-plans joins
 # from runtime sizes, splits skewed join partitions and coalesces small
-# shuffle partitions; UTC keeps date parts of timestamps stable.
+# shuffle partitions; UTC keeps date parts of timestamps stable. Streaming
+# state (the dedup stream keeps one entry per distinct line) lives in RocksDB,
+# on executor disk rather than the JVM heap, and is checkpointed as changes.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
