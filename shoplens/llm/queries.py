@@ -10,8 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, digest_index, mixing, passage_quality, simhash
+from shoplens.llm import bpe, digest_index, mixing, page_cut, passage_quality, rule_ledger, simhash
 from shoplens.llm.corpus import read_table
+from shoplens.llm.piece_counts import count_pieces
+from shoplens.llm.site_lines import drop_site_boilerplate
 from shoplens.session import run_folder
 
 # Target shares of tokens by language.
@@ -76,3 +78,27 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     decoded = bpe.decode_documents(tokens, tokenizer_path(), ("doc_id", "n_tokens", "ids_sha256"))
     return decoded.select("doc_id", "n_tokens", "ids_sha256",
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule measurements and verdict of every document under the strict policy."""
+    entries = rule_ledger.ledger(read_table(spark, base_dir, "documents"))
+    return entries.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                          rule_ledger.fails(rule_ledger.BASE).alias("base_failed"),
+                          (~rule_ledger.fails(rule_ledger.POLICIES["strict"])).alias("kept"), "failures")
+
+
+def piece_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Greedy word-piece counts of every document: ``doc_id, n_words, n_pieces``."""
+    return count_pieces(read_table(spark, base_dir, "documents"), tokenizer_path())
+
+
+def site_line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without its source's boilerplate lines: ``doc_id, site, text, n_lines, n_dropped``."""
+    return drop_site_boilerplate(read_table(spark, base_dir, "documents"), "source")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page: ``page_id, url, text, n_chars``."""
+    pages = read_table(spark, base_dir, "pages")
+    return page_cut.extract(pages, page_cut.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
