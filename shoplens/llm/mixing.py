@@ -92,11 +92,11 @@ def memberships(docs: DataFrame, model: DomainClassifier, keys: tuple[str, ...]
     return map_texts(docs, "n_tokens bigint, posteriors array<double>", make, keys)
 
 
-def replay(posteriors: np.ndarray, steps: list[np.ndarray], floor: float) -> np.ndarray:
-    """Rates after projected gradient steps that all start at a rate of 1."""
+def replay(posteriors: np.ndarray, steps: list[np.ndarray], bounds: tuple[float, float]) -> np.ndarray:
+    """Rates after gradient steps that all start at a rate of 1, each projected onto the allowed rates."""
     rates = np.ones(len(posteriors))
     for step in steps:
-        rates = np.maximum(floor, rates + posteriors @ step)
+        rates = np.clip(rates + posteriors @ step, *bounds)
     return rates
 
 
@@ -112,10 +112,10 @@ class Mixture:
 
     model: DomainClassifier
     steps: list[np.ndarray]
-    least_rate: float
+    bounds: tuple[float, float]
 
 
-def fit_steps(members: DataFrame, weights: dict[str, float], total: float | None, floor: float,
+def fit_steps(members: DataFrame, weights: dict[str, float], total: float | None, bounds: tuple[float, float],
               tolerance: float = 1e-3, most_steps: int = 200) -> list[np.ndarray]:
     """Gradient steps that bring expected domain totals to ``weights`` times ``total`` tokens.
 
@@ -132,7 +132,7 @@ def fit_steps(members: DataFrame, weights: dict[str, float], total: float | None
             sums, products = np.zeros(size), np.zeros((size, size))
             for batch in batches:
                 tokens, found = batch.column(0).to_numpy(zero_copy_only=False).astype(float), stacked(batch.column(1))
-                sums += (tokens * replay(found, steps, floor)) @ found
+                sums += (tokens * replay(found, steps, bounds)) @ found
                 products += (found * tokens[:, None]).T @ found
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * (size + 1))),
                                               pa.array(np.append(sums, products.ravel()))], names=["place", "part"])
@@ -143,7 +143,7 @@ def fit_steps(members: DataFrame, weights: dict[str, float], total: float | None
     now, products = totals([])
     if not now.sum():
         return []
-    goal = share * (total if total is not None else now.sum() if floor < 1 else (now / np.maximum(share, 1e-9)).max())
+    goal = share * (total if total is not None else now.sum() if bounds[0] < 1 else (now / np.maximum(share, 1e-9)).max())
     # Moving all rates along a step changes totals by the products times the step. Their inverse makes steps equally
     # long for rare and frequent domains; while no rate sits on its bound, one step meets the targets.
     whiten = np.linalg.pinv(products, rcond=1e-6)
@@ -160,16 +160,19 @@ def fit_steps(members: DataFrame, weights: dict[str, float], total: float | None
 
 
 def fit(docs: DataFrame, model: DomainClassifier, weights: dict[str, float], total_tokens: float | None = None,
-        least_rate: float = 0.0) -> Mixture:
+        least_rate: float = 0.0, most_rate: float = np.inf) -> Mixture:
     """Fit document rates to target shares of the model's domains.
 
     ``total_tokens`` defaults to the tokens at hand; with a ``least_rate`` of 1,
-    which keeps every document, to the smallest total that allows it.
+    which keeps every document, to the smallest total that allows it. A
+    ``most_rate`` bounds how often one document is repeated; domains too small to
+    reach their target within it come as near as it allows.
     """
     if list(weights) != model.domains:
         raise ValueError("weights must name the model's domains in their order")
     members = store(memberships(docs, model, ()), "memberships")
-    return Mixture(model, fit_steps(members, weights, total_tokens, least_rate), least_rate)
+    bounds = (least_rate, most_rate)
+    return Mixture(model, fit_steps(members, weights, total_tokens, bounds), bounds)
 
 
 def rates(docs: DataFrame, mixture: Mixture, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -181,7 +184,7 @@ def rates(docs: DataFrame, mixture: Mixture, keys: tuple[str, ...] = ("doc_id",)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rate = replay(stacked(batch.column(batch.num_columns - 1)), mixture.steps, mixture.least_rate)
+            rate = replay(stacked(batch.column(batch.num_columns - 1)), mixture.steps, mixture.bounds)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rate)], names=[*batch.schema.names, "rate"])
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema.fields)
     return found.mapInArrow(run, f"{fields}, rate double")

@@ -35,6 +35,8 @@ CONTENT_NAMES = frozenset("article content post entry story main body text".spli
 OTHER_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disclaimer footer login menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion
     related reply replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# The same outside of content; inside it they hold a heading.
+TOP_NAMES = frozenset("header masthead topbar".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
 WORD = re.compile(r"[a-z]+")
 FEATURES = 9
@@ -55,7 +57,7 @@ def role_of(tag: str, attributes: str, part: int) -> int:
         return -1
     names = {word for found in NAMES.findall(attributes) for word in WORD.findall(found.lower())} if attributes else ()
     if names and tag not in ("html", "body", *CONTENT_TAGS):
-        if not OTHER_NAMES.isdisjoint(names):
+        if not OTHER_NAMES.isdisjoint(names) or part != 1 and not TOP_NAMES.isdisjoint(names):
             return -1
         if part != -1 and not CONTENT_NAMES.isdisjoint(names):
             return 1

@@ -56,18 +56,18 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def language_mixture(spark: SparkSession, base_dir: str, docs: DataFrame, least_rate: float) -> mixing.Mixture:
+def language_mixture(spark: SparkSession, base_dir: str, docs: DataFrame, **bounds: float) -> mixing.Mixture:
     """Rates for ``docs`` that meet the language weights; the classifier learns from reviewed documents."""
     reviewed = read_table(spark, base_dir, "labels").select("doc_id").distinct()
     labelled = read_table(spark, base_dir, "documents").withColumn("domain", F.col("lang")).join(reviewed, "doc_id")
     model = mixing.train(labelled, list(LANGUAGE_WEIGHTS))
-    return mixing.fit(docs, model, LANGUAGE_WEIGHTS, least_rate=least_rate)
+    return mixing.fit(docs, model, LANGUAGE_WEIGHTS, **bounds)
 
 
 def document_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often to use each document: ``doc_id, n_tokens, posteriors, rate``."""
     docs = read_table(spark, base_dir, "documents")
-    return mixing.rates(docs, language_mixture(spark, base_dir, docs, least_rate=0.0))
+    return mixing.rates(docs, language_mixture(spark, base_dir, docs))
 
 
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -27,6 +27,13 @@ def test_expected_tokens_meet_the_weights(docs, least):
     assert np.allclose(totals / totals.sum(), list(WEIGHTS.values()), atol=0.002)
 
 
+def test_repeats_stay_within_their_bound(docs):
+    model = mixing.train(docs, list(WEIGHTS))
+    found = mixing.rates(docs, mixing.fit(docs, model, WEIGHTS, least_rate=1.0, most_rate=3.0)).toPandas()
+    german = np.stack(found["posteriors"])[:, 1] > 0.5
+    assert np.allclose(found["rate"][german], 3, atol=0.05) and np.allclose(found["rate"][~german], 1, atol=0.05)
+
+
 def test_targets_out_of_reach_and_odd_rows(spark, docs, odd, empty):
     english = docs.where("domain = 'en'")
     model = mixing.train(docs, list(WEIGHTS))

@@ -21,6 +21,8 @@ PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="has-
 
 def test_main_text_of_a_page():
     assert page_cut.main_text(PAGE, WEIGHTS) == "Fish & chips\nFirst with bold text here.\nSecond one.\none\ntwo"
+    heads = '<div class="site-header">My site</div><div class="post"><div class="post-header">Fish</div><p>One.</p></div>'
+    assert page_cut.main_text(heads, WEIGHTS) == "Fish\nOne."
     assert page_cut.main_text("", WEIGHTS) == page_cut.main_text("<nav>x</nav>", WEIGHTS) == ""
 
 
