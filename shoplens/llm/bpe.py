@@ -27,7 +27,7 @@ from shoplens.llm.corpus import map_texts
 
 # How a byte-level tokenizer cuts text before merging.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 800_000
+REMEMBERED = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -96,8 +96,9 @@ class Encoder:
             self.shorter[number] = next((self.ids[token[:n]] for n in range(len(token) - 1, 0, -1)
                                          if token[:n] in self.ids), -1)
         self.wide_gap = regex.compile(r"^ | \s|\s | $").search
-        self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        # Words come again and again, so the latest ones used are remembered.
+        self.encode_again = lru_cache(REMEMBERED)(self.encode_chunk)
+        self.encode_spaced = lru_cache(REMEMBERED)(lambda chunk: self.encode_chunk(" " + chunk))
         self.pairs: dict[int, bool] = {}
 
     def follows(self, left: int, right: int) -> bool:
@@ -162,21 +163,12 @@ class Encoder:
         A pre-token always starts at a space between two characters that are not
         white space, so texts are cut there and repeated chunks looked up.
         """
-        if not text:
-            return b""
+        if len(self.pairs) > REMEMBERED:
+            self.pairs.clear()
         if self.wide_gap(text):
-            chunks = self.split(text)
-            first, memory, lead = b"", self.words, ""
-        else:
-            start, *chunks = text.split(" ")
-            first, memory, lead = self.encode_chunk(start), self.chunks, " "
-        for chunk in set(chunks).difference(memory):
-            memory[chunk] = self.encode_chunk(lead + chunk)
-        packed = first + b"".join(map(memory.__getitem__, chunks))
-        for remembered in (memory, self.pairs):
-            if len(remembered) > REMEMBERED:
-                remembered.clear()
-        return packed
+            return b"".join(map(self.encode_again, self.split(text)))
+        start, *chunks = text.split(" ")
+        return self.encode_again(start) + b"".join(map(self.encode_spaced, chunks))
 
     def encode(self, text: str) -> bytes:
         """Ids of the text as little-endian 32-bit numbers."""

@@ -86,6 +86,8 @@ def one_bit_links(codes: DataFrame) -> DataFrame:
 
 def links(codes: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect all different fingerprints at most two bits apart."""
+    # Each row becomes 64, so the few files that hold the fingerprints are dealt out first.
+    codes = codes.repartition(int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "code")
     variants = codes.select("code", F.explode(half_variants(F.col("code"))).alias("variant"))
     shared = store(variants.groupBy("variant").agg(F.count("*").alias("n"), F.min("code").alias("a"),
                                                    F.max("code").alias("b")).where("n > 1"), "shared-variants")
