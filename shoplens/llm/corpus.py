@@ -62,5 +62,17 @@ def map_texts(docs: DataFrame, schema: str, make: Callable[[], Callable[[list[by
     return kept.mapInArrow(run, ", ".join([*fields, schema]))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """``doc_id``, ``label`` and ``text`` of the documents of at most ``sample`` labelled ids.
+
+    ``labels`` has ``doc_id`` and ``label``; an id with several gets the smallest.
+    The ids are chosen by their hash, so they are the same in every run, and are
+    few enough to be sent to the texts, which stay where they are.
+    """
+    chosen = (labels.groupBy("doc_id").agg(F.min("label").alias("label")).join(docs.select("doc_id"), "doc_id", "left_semi")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 # Texts held as Python objects at a time; long texts stay a bounded share of a worker's memory.
 ROWS_AT_ONCE = 512

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import map_texts, store
+from shoplens.llm.corpus import labelled_texts, map_texts, store
 
 PAIR_BUCKETS = 1024
 
@@ -57,39 +57,43 @@ class DomainClassifier:
         return self
 
 
-def train(labelled: DataFrame, domains: list[str], sample: int = 4000) -> DomainClassifier:
-    """Fit on at most ``sample`` rows of ``doc_id``, ``text`` and ``domain``, chosen by a hash of the id.
+def train(docs: DataFrame, labels: DataFrame, domains: list[str], sample: int = 4000) -> DomainClassifier:
+    """Fit on the texts of at most ``sample`` ids whose ``label`` is one of the ``domains``; others are skipped.
 
-    Rows of other domains, NULL included, are skipped. Without any row every
-    domain is equally likely for every document.
+    Without any label every domain is equally likely for every document.
     """
     model = DomainClassifier(domains)
-    rows = labelled.where(F.col("domain").isin(domains))
-    chosen = (rows.select("doc_id", "domain").orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(sample)
-              .dropDuplicates(["doc_id"]))
+    picked = labelled_texts(docs, labels.where(F.col("label").isin(domains)), sample)
 
     def make():
         return lambda texts: [pa.array([letter_pairs(text).astype("<f2").tobytes() for text in texts], pa.binary())]
-    found = map_texts(rows.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "pairs binary", make,
-                      ("doc_id", "domain")).orderBy("doc_id", "domain", "pairs").toPandas()
+    found = (map_texts(picked, "pairs binary", make, ("doc_id", "label")).groupBy("doc_id", "label")
+             .agg(F.min("pairs").alias("pairs")).orderBy("doc_id").toPandas())
     if found.empty:
         return model
     measured = np.frombuffer(b"".join(found["pairs"]), dtype="<f2").astype(np.float32).reshape(-1, PAIR_BUCKETS)
-    return model.fit(measured, found["domain"].map(domains.index).to_numpy())
+    return model.fit(measured, found["label"].map(domains.index).to_numpy())
 
 
-def memberships(docs: DataFrame, model: DomainClassifier, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The ``keys`` columns with ``n_tokens`` (words between ASCII white space) and ``posteriors``, an array by domain."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+def memberships(docs: DataFrame, model: DomainClassifier, keys: tuple[str, ...] = ("doc_id",),
+                mixture: Mixture | None = None) -> DataFrame:
+    """The ``keys`` columns with ``n_tokens`` (words between ASCII white space) and ``posteriors``, an array by domain.
+
+    With a ``mixture`` also ``rate``.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast((model, mixture))
 
     def make():
+        model, mixture = sent.value
+
         def work(texts: list[bytes]) -> list[pa.Array]:
-            found = sent.value.posteriors(np.stack([letter_pairs(text) for text in texts])).astype(np.float64)
+            found = model.posteriors(np.stack([letter_pairs(text) for text in texts])).astype(np.float64)
             ends = np.arange(len(texts) + 1, dtype=np.int32) * found.shape[1]
-            return [pa.array([len(text.split()) for text in texts], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))]
+            columns = [pa.array([len(text.split()) for text in texts], pa.int64()),
+                       pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))]
+            return columns + ([pa.array(replay(found, mixture.steps, mixture.bounds))] if mixture else [])
         return work
-    return map_texts(docs, "n_tokens bigint, posteriors array<double>", make, keys)
+    return map_texts(docs, "n_tokens bigint, posteriors array<double>" + ", rate double" * bool(mixture), make, keys)
 
 
 def replay(posteriors: np.ndarray, steps: list[np.ndarray], bounds: tuple[float, float]) -> np.ndarray:
@@ -180,14 +184,7 @@ def rates(docs: DataFrame, mixture: Mixture, keys: tuple[str, ...] = ("doc_id",)
 
     Documents without words have a rate like any other, but count for no tokens.
     """
-    found = memberships(docs, mixture.model, keys)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rate = replay(stacked(batch.column(batch.num_columns - 1)), mixture.steps, mixture.bounds)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rate)], names=[*batch.schema.names, "rate"])
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema.fields)
-    return found.mapInArrow(run, f"{fields}, rate double")
+    return memberships(docs, mixture.model, keys, mixture)
 
 
 def copies(rate: str = "rate", key: str = "doc_id"):

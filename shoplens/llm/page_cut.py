@@ -134,7 +134,8 @@ def train(pages: DataFrame, sample: int = 1000) -> np.ndarray:
         return lambda texts: [pa.array([describe(blocks(text.decode("utf-8", "replace"))).astype("<f4").tobytes()
                                         for text in texts], pa.binary())]
     picked = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id")
-    found = map_texts(picked, "rows binary", make, ("page_id",), "html").orderBy("page_id", "rows").toPandas()["rows"]
+    found = (map_texts(picked, "rows binary", make, ("page_id",), "html").groupBy("page_id").agg(F.min("rows").alias("rows"))
+             .orderBy("page_id").toPandas()["rows"])
     rows = np.frombuffer(b"".join(found), dtype="<f4").astype(np.float64).reshape(-1, FEATURES)
     labels = rows[:, 1] - rows[:, 2]
     rows, labels = rows[labels != 0], (labels[labels != 0] > 0).astype(float)

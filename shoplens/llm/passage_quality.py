@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import map_texts
+from shoplens.llm.corpus import labelled_texts, map_texts
 
 PASSAGE_WORDS = 64
 PAIR_BUCKETS = 64
@@ -151,20 +151,18 @@ class PassageAttention:
         return self.forward((np.concatenate(bags) - self.mean) / self.scale, starts)["score"]
 
 
-def train(labelled: DataFrame, sample: int = 4000) -> PassageAttention:
-    """Fit the model on at most ``sample`` rows of ``doc_id``, ``text`` and ``label`` (0 or 1; others are skipped).
+def train(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> PassageAttention:
+    """Fit the model on the texts of at most ``sample`` ids with a ``label`` of 0 or 1; others are skipped.
 
-    The sample is chosen by a hash of the id, so it is the same in every run.
-    Passages are measured on the executors; only measurements reach the driver.
+    Passages are measured on the executors; only measurements reach the driver,
+    one document's for each id.
     """
-    rows = labelled.where("label in (0, 1)")
-    chosen = (rows.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample)
-              .dropDuplicates(["doc_id"]))
-    picked = rows.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    picked = labelled_texts(docs, labels.where("label in (0, 1)"), sample)
 
     def make():
         return lambda texts: [pa.array([passages(text).astype("<f2").tobytes() for text in texts], pa.binary())]
-    found = map_texts(picked, "bag binary", make, ("doc_id", "label")).orderBy("doc_id", "label", "bag").toPandas()
+    found = (map_texts(picked, "bag binary", make, ("doc_id", "label")).groupBy("doc_id", "label")
+             .agg(F.min("bag").alias("bag")).orderBy("doc_id").toPandas())
     bags = [np.frombuffer(bag, dtype="<f2").astype(np.float32).reshape(-1, WIDTH) for bag in found["bag"]]
     return PassageAttention().fit(bags, found["label"].to_numpy(dtype=np.float32))
 

@@ -31,9 +31,8 @@ def held_out() -> Column:
 
 def quality_model(spark: SparkSession, base_dir: str) -> passage_quality.PassageAttention:
     """A quality model learned from labelled documents outside the held-out third."""
-    labels = (read_table(spark, base_dir, "labels").where(~held_out()).groupBy("doc_id")
-              .agg(F.max("quality").alias("label")))
-    return passage_quality.train(read_table(spark, base_dir, "documents").join(labels, "doc_id"))
+    labels = read_table(spark, base_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    return passage_quality.train(read_table(spark, base_dir, "documents"), labels)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,9 +57,10 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def language_mixture(spark: SparkSession, base_dir: str, docs: DataFrame, **bounds: float) -> mixing.Mixture:
     """Rates for ``docs`` that meet the language weights; the classifier learns from reviewed documents."""
-    reviewed = read_table(spark, base_dir, "labels").select("doc_id").distinct()
-    labelled = read_table(spark, base_dir, "documents").withColumn("domain", F.col("lang")).join(reviewed, "doc_id")
-    model = mixing.train(labelled, list(LANGUAGE_WEIGHTS))
+    corpus = read_table(spark, base_dir, "documents")
+    languages = corpus.select("doc_id", F.col("lang").alias("label")).join(
+        read_table(spark, base_dir, "labels").select("doc_id"), "doc_id", "left_semi")
+    model = mixing.train(corpus, languages, list(LANGUAGE_WEIGHTS))
     return mixing.fit(docs, model, LANGUAGE_WEIGHTS, **bounds)
 
 

@@ -14,12 +14,12 @@ def docs(spark):
     """Made-up texts of two languages, nine to one."""
     rows = [(i, ("der die das und nicht " if i % 10 == 0 else "the and of with that ") * (i % 7 + 1), "de" if i % 10 == 0 else "en")
             for i in range(400)]
-    return spark.createDataFrame(rows, "doc_id bigint, text string, domain string")
+    return spark.createDataFrame(rows, "doc_id bigint, text string, label string")
 
 
 @pytest.mark.parametrize("least", [0.0, 1.0])
 def test_expected_tokens_meet_the_weights(docs, least):
-    model = mixing.train(docs, list(WEIGHTS))
+    model = mixing.train(docs, docs, list(WEIGHTS))
     found = mixing.rates(docs, mixing.fit(docs, model, WEIGHTS, least_rate=least)).toPandas()
     posteriors = np.stack(found["posteriors"])
     totals = (found["rate"] * found["n_tokens"]).to_numpy() @ posteriors
@@ -28,19 +28,19 @@ def test_expected_tokens_meet_the_weights(docs, least):
 
 
 def test_repeats_stay_within_their_bound(docs):
-    model = mixing.train(docs, list(WEIGHTS))
+    model = mixing.train(docs, docs, list(WEIGHTS))
     found = mixing.rates(docs, mixing.fit(docs, model, WEIGHTS, least_rate=1.0, most_rate=3.0)).toPandas()
     german = np.stack(found["posteriors"])[:, 1] > 0.5
     assert np.allclose(found["rate"][german], 3, atol=0.05) and np.allclose(found["rate"][~german], 1, atol=0.05)
 
 
 def test_targets_out_of_reach_and_odd_rows(spark, docs, odd, empty):
-    english = docs.where("domain = 'en'")
-    model = mixing.train(docs, list(WEIGHTS))
+    english = docs.where("label = 'en'")
+    model = mixing.train(docs, docs, list(WEIGHTS))
     assert mixing.rates(english, mixing.fit(english, model, WEIGHTS)).where("rate < 0 or isnan(rate)").count() == 0
     assert mixing.rates(odd, mixing.fit(odd, model, WEIGHTS)).count() == odd.count()
     assert mixing.rates(empty, mixing.fit(empty, model, WEIGHTS)).count() == 0
-    unlearned = mixing.train(empty.withColumn("domain", F.lit("en")), list(WEIGHTS))
+    unlearned = mixing.train(empty, empty.withColumn("label", F.lit("en")), list(WEIGHTS))
     assert mixing.rates(odd, mixing.fit(odd, unlearned, WEIGHTS)).count() == odd.count()
 
 

@@ -35,11 +35,10 @@ def test_gradients_match_differences():
 
 
 def test_odd_rows_and_missing_labels(odd, empty):
-    labelled = odd.withColumn("label", F.lit(1))
-    model = passage_quality.train(labelled)
+    model = passage_quality.train(odd, odd.withColumn("label", F.lit(1)))
     scores = [r.score for r in passage_quality.score_documents(odd, model).collect()]
     assert len(scores) == odd.count() and all(0 <= s <= 1 for s in scores)
-    unlearned = passage_quality.train(empty.withColumn("label", F.lit(1)))
+    unlearned = passage_quality.train(empty, empty.withColumn("label", F.lit(1)))
     assert passage_quality.score_documents(odd, unlearned).count() == odd.count()
     assert passage_quality.score_documents(empty, model).count() == 0
 
