@@ -85,18 +85,3 @@ def month_name(month_no: Column) -> Column:
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
-
-
-def ordered_desc(c: str) -> Column:
-    """Descending, NULLs last: a NULL measure ranks below every number."""
-    return F.col(c).desc_nulls_last()
-
-
-def ordered_asc_nulls_first(c: str) -> Column:
-    return F.col(c).asc_nulls_first()
-
-
-def cast_to(df: DataFrame, ddl: str) -> DataFrame:
-    """Select and cast the columns of a ``name type, ...`` DDL list, in order."""
-    schema = T._parse_datatype_string(ddl)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

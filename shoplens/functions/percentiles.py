@@ -175,7 +175,7 @@ def exact_percentiles_of(df: DataFrame, targets: dict[str, list[float]], *, accu
                     b["lo"] = max(b["lo"], new_lo)
                 if (b["k1"] - b["lt"]) / m + margin < 1:
                     b["hi"] = min(b["hi"], new_hi)
-    else:
+    if any("values" not in b for b in brackets):
         raise RuntimeError("exact percentile did not converge")
 
     for c in cols:

@@ -34,14 +34,6 @@ def per_product(lines: DataFrame, *keys: str | Column) -> DataFrame:
         F.min("order_date").alias("first_sold"), F.max("order_date").alias("last_sold"))
 
 
-def per_customer(lines: DataFrame) -> DataFrame:
-    """Per customer key, the NULL key being one group."""
-    return lines.groupBy("customer_key").agg(
-        revenue(), line_count(), F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("order_number").alias("orders"),
-        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
-
-
 def with_products(per_key: DataFrame, catalog: DataFrame, columns: list[str]) -> DataFrame:
     """Attach repaired catalog attributes; unknown or NULL keys get NULLs."""
     attrs = product_attributes(catalog).select("product_key", *columns)

@@ -107,11 +107,13 @@ def flag_lines(lines: DataFrame, shoppers: DataFrame, catalog: DataFrame) -> Dat
     """Order lines with one boolean column per row-level rule, in one pass.
 
     Key existence is tested with left joins to the distinct dimension keys, so
-    each line keeps exactly one row. Adaptive execution broadcasts the key
-    lists while they are small and splits skewed keys when they are not.
+    each line keeps exactly one row. The keys are made distinct together with a
+    hash of theirs, which marks a match. That leaves them partitioned by both
+    columns, so the join shuffles both its sides by key itself, and adaptive
+    execution can then split the lines of a hot customer.
     """
-    customer_keys = shoppers.select("customer_key").distinct().withColumn("_customer_found", F.lit(True))
-    product_keys = catalog.select("product_key").distinct().withColumn("_product_found", F.lit(True))
+    customer_keys = shoppers.select("customer_key", F.xxhash64("customer_key").alias("_customer_found")).distinct()
+    product_keys = catalog.select("product_key", F.xxhash64("product_key").alias("_product_found")).distinct()
     joined = (lines.join(customer_keys, on="customer_key", how="left")
               .join(product_keys, on="product_key", how="left"))
     return joined.select(
@@ -125,47 +127,6 @@ def flag_lines(lines: DataFrame, shoppers: DataFrame, catalog: DataFrame) -> Dat
     )
 
 
-LINE_RULES = ["null_field", "sentinel_order_number", "orphan_customer", "orphan_product",
-              "non_positive_amount", "date_order"]
-
-
-def audit_counts(star: Star) -> DataFrame:
-    """The audit report: violations per (check, table_name), 24 rows.
-
-    rows and duplicate_rows for all five tables; null_rows for all five
-    (order lines without loaded_at); sentinel_rows for order lines, shoppers and
-    catalog; orphan_customer, orphan_product, non_positive_amount, date_order,
-    order_many_customers and order_many_dates for order lines. The order checks
-    count orders, the others rows.
-    """
-    parts = []
-    for name, df in star.items():
-        counts = distinct_row_count(df)
-        parts.append(counts.select(F.lit("rows").alias("check"), F.lit(name).alias("table_name"),
-                                   F.col("row_count").alias("violations")))
-        parts.append(counts.select(F.lit("duplicate_rows").alias("check"), F.lit(name).alias("table_name"),
-                                   (F.col("row_count") - F.col("distinct_rows")).alias("violations")))
-        parts.append(df.agg(F.count_if(null_condition(df, checked_columns(name))).alias("violations"))
-                     .select(F.lit("null_rows").alias("check"), F.lit(name).alias("table_name"), "violations"))
-        if name in ("order_lines", "shoppers", "catalog"):
-            cond = sentinel_condition(df, checked_columns(name))
-            parts.append(df.agg(F.count_if(cond).alias("violations"))
-                         .select(F.lit("sentinel_rows").alias("check"), F.lit(name).alias("table_name"),
-                                 "violations"))
-    flags = flag_lines(star.order_lines, star.shoppers, star.catalog)
-    rule_counts = flags.agg(*[F.count_if(F.col(r)).alias(r) for r in
-                              ("orphan_customer", "orphan_product", "non_positive_amount", "date_order")])
-    for rule in ("orphan_customer", "orphan_product", "non_positive_amount", "date_order"):
-        parts.append(rule_counts.select(F.lit(rule).alias("check"), F.lit("order_lines").alias("table_name"),
-                                        F.col(rule).alias("violations")))
-    for check, column in (("order_many_customers", "customer_key"), ("order_many_dates", "order_date")):
-        parts.append(dependency_violations(star.order_lines, "order_number", column)
-                     .agg(F.count(F.lit(1)).alias("violations"))
-                     .select(F.lit(check).alias("check"), F.lit("order_lines").alias("table_name"), "violations"))
-    return reduce(DataFrame.unionByName, parts).select(
-        "check", "table_name", F.col("violations").cast("bigint").alias("violations"))
-
-
 # DuckDB statements of the same checks, over tables registered by name.
 
 _FIVE = ["order_lines", "shoppers", "catalog", "day_calendar", "monthly_budget"]

@@ -198,6 +198,15 @@ def dashboard_analyses(as_of: dt.date) -> dict:
         "customer_gender_distribution": lambda l, s, c, b: customers.customer_gender_distribution(l, s),
         "new_and_returning_customers": lambda l, s, c, b: trends.new_and_returning_customers(l),
         "customer_360": lambda l, s, c, b: rfm.customer_profiles(l, s, as_of),
+        "budget_totals": lambda l, s, c, b: budget_ops.budget_totals(l, b),
+        "total_budget_variance": lambda l, s, c, b: budget_ops.total_budget_variance(l, b),
+        "monthly_budget_variance": lambda l, s, c, b: budget_ops.monthly_budget_variance(l, b),
+        "budget_attainment_by_quarter": lambda l, s, c, b: budget_ops.budget_attainment_by_quarter(l, b),
+        "revenue_by_quarter": lambda l, s, c, b: trends.revenue_by_quarter(l),
+        "customer_cohort_retention": lambda l, s, c, b: trends.customer_cohort_retention(l),
+        "product_repeat_rate": lambda l, s, c, b: products.product_repeat_rate(l, c),
+        "rfm_metrics": lambda l, s, c, b: rfm.rfm_metrics(l, as_of),
+        "rfm_cut_points": lambda l, s, c, b: rfm.cut_points(l, as_of, exact=True),
     }
 
 

@@ -37,14 +37,15 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_star(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the five tables typed and validated; one row count per table.
 
-    Every declared column is counted, so each value is read, and cast where
-    the stored type differs, before the counts come back.
+    A column with more values than the table has rows would hold back the
+    count. None has, but Spark has to read every value, and cast it where the
+    stored type differs, to know.
     """
     star = _star(spark, base_dir)
     parts = None
     for name, df in star.items():
         counted = df.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(c).alias(f"_{c}") for c in df.columns])
-        part = counted.select(F.lit(name).alias("table_name"), "row_count")
+        part = counted.where(F.greatest(*(F.col(f"_{c}") for c in df.columns), F.lit(0)) <= F.col("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         parts = part if parts is None else parts.unionByName(part)
     return parts
 

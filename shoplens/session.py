@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -48,14 +48,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set, as in a local test run, a fresh temporary folder is
-    made and registered as the checkpoint folder.
+    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
+    neither is set, a local session gets a fresh temporary folder; on a cluster
+    that is an error, as executors would each write to their own disk.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = tempfile.mkdtemp(prefix="shoplens-")
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -73,62 +75,38 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/shoplens-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os`` calls."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that Spark itself uses for ``path``, and the path as it names it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on any Hadoop-compatible file system."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, place = file_system(spark, path)
+    return bool(fs.exists(place))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is missing)."""
-    if is_local_path(path):
-        p = local_path(path)
-        return sorted(os.listdir(p)) if os.path.isdir(p) else []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+    fs, place = file_system(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(place)) if fs.exists(place) else []
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file atomically enough for a progress log."""
-    if is_local_path(path):
-        p = local_path(path)
-        os.makedirs(os.path.dirname(p), exist_ok=True)
-        tmp = f"{p}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as handle:
-            handle.write(text)
-        os.replace(tmp, p)
-        return
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    """Write a new small file that others see whole or not at all."""
+    fs, place = file_system(spark, path)
+    _, unfinished = file_system(spark, f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}")
+    out = fs.create(unfinished, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not fs.rename(unfinished, place):
+        raise FileExistsError(f"could not write {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    if is_local_path(path):
-        with open(local_path(path), encoding="utf-8") as handle:
-            return handle.read()
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    fs, place = file_system(spark, path)
+    stream = fs.open(place)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()

@@ -1,9 +1,8 @@
 """Typed loading of the star schema and table writes.
 
 ``load_star`` reads the five tables with their declared schemas. A missing
-column fails at once; a value that cannot be read as its declared type fails
-when the job runs, because casts run in ANSI mode and raise instead of
-turning values into NULL. Rows are never filtered, deduplicated or repaired
+column fails at once; a value that its declared type cannot hold exactly fails
+when the job runs instead of turning into NULL or being rounded. Rows are never filtered, deduplicated or repaired
 here.
 """
 
@@ -72,19 +71,23 @@ class Star:
 
 
 def _strict_cast(column: Column, source: T.DataType, target: T.DataType, name: str) -> Column:
-    """Cast that fails on values the target type cannot hold."""
-    if source == target:
-        return column
-    if isinstance(source, T.TimestampNTZType) and isinstance(target, T.TimestampType):
+    """Cast that fails on values the target type cannot hold exactly, whatever the session's settings."""
+    if source == target or isinstance(target, T.StringType):
+        return column.cast(target)
+    if isinstance(source, T.TimestampNTZType):
         # Wall-clock timestamps without zone are taken as UTC.
-        return F.to_utc_timestamp(column.cast(T.TimestampType()), "UTC")
-    if isinstance(source, (T.TimestampType, T.TimestampNTZType)) and isinstance(target, T.DateType):
-        # A timestamp with a time of day is not a date; refuse to drop it.
-        as_date = column.cast(T.DateType())
-        return F.when(column.isNull() | (as_date.cast(source) == column), as_date).otherwise(
-            F.raise_error(F.concat(F.lit(f"column {name}: not a date: "), column.cast("string"))))
-    # ANSI casts raise on overflow and unparsable text instead of yielding NULL.
-    return F.expr(f"CAST(`{name}` AS {target.simpleString()})")
+        column, source = F.concat(column.cast("string"), F.lit("Z")).cast("timestamp"), T.TimestampType()
+        if source == target:
+            return column
+    typed = column.try_cast(target)
+    if not isinstance(source, T.StringType):
+        survives = typed.cast(source) == column
+    elif isinstance(target, T.DecimalType):
+        survives = typed == column.try_cast("decimal(38,18)")
+    else:
+        survives = typed.isNotNull()
+    return F.when(column.isNull() | F.coalesce(survives, F.lit(False)), typed).otherwise(
+        F.raise_error(F.concat(F.lit(f"column {name}: not a {target.simpleString()}: "), column.cast("string"))))
 
 
 def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFrame:

@@ -1,92 +1,72 @@
 """Incremental load of the sales table, in batches of arrival time.
 
-Each batch takes the order lines that arrived (``loaded_at``) in one window
-of ``batch_days`` UTC days, repairs and joins them exactly as the full build
-does, and writes them to the batch's own folder. A progress marker is written
-only after the batch's data. A restart begins after the last marker, so a
-batch cut off before its marker is simply rebuilt and overwritten: nothing is
-lost and nothing doubles. Lines that arrive late (old order date, new arrival
-time) fall into the batch of their arrival and are added then.
-
-Batch windows sit on a fixed grid of days since 1970-01-01, so reruns always
-cut the same windows, and each batch reads only its own arrival window;
-Parquet row-group statistics on ``loaded_at`` let the scan skip the rest.
+Arrival times (``loaded_at``) fall into windows of ``batch_days`` UTC days on a
+fixed grid. A run counts the lines of every window and builds the windows whose
+count differs from what was last committed: new windows, the latest one while
+lines still arrive in it, and older ones that a backfilled file has reached.
+Lines are repaired and joined exactly as the full build does.
+
+Every build of a window goes to a folder of its own. A progress marker that
+names the folder is written after the data, and the latest marker of a window
+counts. So a run that is cut off leaves the last good state in place, and
+nothing is lost or doubled. Folders that no marker names any more may be
+removed while nobody reads the table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions.columns import MICROS_PER_DAY
 from shoplens.operators.prepare import build_sales
-from shoplens.session import list_children, path_exists, read_text, write_text
-from shoplens.sources.schemas import SALES_COLUMNS
-
-EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-
-
-def _window_start(day: int) -> dt.datetime:
-    return EPOCH + dt.timedelta(days=day)
+from shoplens.session import list_children, read_text, write_text
+from shoplens.sources.schemas import CATALOG, ORDER_LINES, SALES_COLUMNS, SHOPPERS
 
 
-def committed_batches(spark, target: str) -> list[dict]:
-    """Progress markers of the committed batches, oldest first."""
+def committed_batches(spark, target: str) -> dict[int | None, dict]:
+    """The latest progress marker of each window; lines without an arrival time have the window None."""
     folder = f"{target}/_progress"
-    markers = [name for name in list_children(spark, folder) if name.startswith("batch-")]
-    return [json.loads(read_text(spark, f"{folder}/{name}")) for name in sorted(markers)]
+    markers = [json.loads(read_text(spark, f"{folder}/{name}")) for name in list_children(spark, folder)
+               if name.startswith("batch-")]
+    return {marker["window"]: marker for marker in sorted(markers, key=lambda marker: marker["version"])}
 
 
 def load_increment(lines: DataFrame, shoppers: DataFrame, catalog: DataFrame, target: str,
                    batch_days: int = 91, max_batches: int | None = None) -> int:
-    """Add the lines that arrived after the last committed batch; returns batches run.
+    """Build the windows whose lines changed since the last run, oldest first; returns how many.
 
     ``max_batches`` stops the run early, as a scheduler's time limit would.
     """
     spark = lines.sparkSession
     done = committed_batches(spark, target)
-    # Arrival days since 1970-01-01 in UTC, independent of any time zone setting.
-    arrival_day = F.floor(F.unix_micros("loaded_at") / F.lit(MICROS_PER_DAY))
-    bounds = lines.agg(F.min(arrival_day).alias("lo"), F.max(arrival_day).alias("hi")).first()
-    if bounds["hi"] is None:
-        return 0
-    last_day = int(bounds["hi"])
-    if done:
-        day = done[-1]["end_day"]
-    else:
-        day = (int(bounds["lo"]) // batch_days) * batch_days
-    ran = 0
-    while day <= last_day and (max_batches is None or ran < max_batches):
-        end = day + batch_days
-        window = lines.where((F.col("loaded_at") >= F.lit(_window_start(day)))
-                             & (F.col("loaded_at") < F.lit(_window_start(end))))
-        if not done and ran == 0:
-            # The first batch also takes anything that arrived before the grid.
-            window = lines.where(F.col("loaded_at") < F.lit(_window_start(end)))
-        sales = build_sales(window, shoppers, catalog)
-        sales.write.mode("overwrite").parquet(f"{target}/data/batch_end_day={end}")
-        write_text(spark, f"{target}/_progress/batch-{end:08d}.json",
-                   json.dumps({"start_day": day, "end_day": end}))
-        day = end
-        ran += 1
-    return ran
+    if any(marker["batch_days"] != batch_days for marker in done.values()):
+        raise ValueError(f"{target} was loaded with another batch_days")
+    length = batch_days * MICROS_PER_DAY
+    window = F.floor(F.unix_micros("loaded_at") / F.lit(length)).cast("bigint")
+    arrived = {row["window"]: row["count"] for row in lines.groupBy(window.alias("window")).count().collect()}
+    changed = [w for w in sorted(arrived, key=lambda w: (w is not None, w or 0))
+               if w not in done or done[w]["lines"] != arrived[w]][:max_batches]
+    for w in changed:
+        # A range of arrival times lets the scan skip row groups by their statistics.
+        own = F.col("loaded_at").isNull() if w is None else (
+            (F.col("loaded_at") >= F.timestamp_micros(F.lit(w * length)))
+            & (F.col("loaded_at") < F.timestamp_micros(F.lit((w + 1) * length))))
+        version = done[w]["version"] + 1 if w in done else 0
+        folder = f"data/window-{w}-{uuid.uuid4().hex[:12]}"
+        build_sales(lines.where(own), shoppers, catalog).write.parquet(f"{target}/{folder}")
+        write_text(spark, f"{target}/_progress/batch-{w}-{version:06d}.json", json.dumps(
+            {"window": w, "version": version, "batch_days": batch_days, "lines": arrived[w], "folder": folder}))
+    return len(changed)
 
 
 def read_loaded_sales(spark, target: str) -> DataFrame:
     """The sales table as loaded so far (committed batches only)."""
-    ends = {b["end_day"] for b in committed_batches(spark, target)}
-    if not path_exists(spark, f"{target}/data") or not ends:
-        return spark.createDataFrame([], build_sales_schema(spark))
-    stored = spark.read.parquet(f"{target}/data")
-    return stored.where(F.col("batch_end_day").isin(sorted(ends))).select(*SALES_COLUMNS)
-
-
-def build_sales_schema(spark):
-    from pyspark.sql import types as T
-
-    from shoplens.sources.schemas import CATALOG, ORDER_LINES, SHOPPERS
-    fields = {f.name: f for f in list(ORDER_LINES.fields) + list(SHOPPERS.fields) + list(CATALOG.fields)}
-    return T.StructType([fields[c] for c in SALES_COLUMNS])
+    fields = {f.name: f for table in (ORDER_LINES, SHOPPERS, CATALOG) for f in table.fields}
+    schema = T.StructType([fields[c] for c in SALES_COLUMNS])
+    folders = [f"{target}/{marker['folder']}" for marker in committed_batches(spark, target).values()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

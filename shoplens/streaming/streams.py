@@ -16,10 +16,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.columns import utc_date
 from shoplens.sources.schemas import ALL_LINE_COLUMNS, LINE_COLUMNS, ORDER_LINES
+from shoplens.sources.star import SchemaMismatch, conform
 
 
 def order_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving order lines from Parquet files matching ``source`` (a folder or glob)."""
+    """Arriving order lines from Parquet files matching ``source`` (a folder or glob).
+
+    Fails if the files that lie there at the start lack a declared column or
+    hold it as another type.
+    """
+    landed = spark.read.parquet(source)
+    conform(landed, ORDER_LINES, "order_lines")
+    if other := [f.name for f in landed.schema if f.name in ORDER_LINES.names and f.dataType != ORDER_LINES[f.name].dataType]:
+        raise SchemaMismatch(f"order_lines: other types in column(s) {', '.join(other)}")
     reader = spark.readStream.schema(ORDER_LINES).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -88,7 +97,6 @@ def start_late_arrivals(spark: SparkSession, source: str, output: str, checkpoin
 # Deduplication of re-sent lines ---------------------------------------------------
 
 def start_dedup_lines(spark: SparkSession, source: str, output: str, checkpoint: str,
-                      max_gap_days: int | None = None,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep each line's first arrival; drop exact repeats and later re-sends.
 
@@ -99,26 +107,14 @@ def start_dedup_lines(spark: SparkSession, source: str, output: str, checkpoint:
     own folder: a new line is written in the batch it first arrives; a later
     copy rewrites the same earliest arrival. ``read_dedup_lines`` keeps one row
     per line.
-
-    ``max_gap_days`` bounds the state instead: a watermark on the arrival time
-    lets each line's key expire ``max_gap_days`` after it was first seen, and
-    the first copy the stream sees is kept (among copies that land in the
-    same micro-batch, any one). It is only safe when the source guarantees
-    copies arrive at most that far apart; a copy after the gap is written
-    again and collapsed by ``read_dedup_lines``.
     """
     lines = order_line_stream(spark, source, max_files_per_trigger)
-    if max_gap_days is None:
-        firsts, mode = lines.groupBy(*LINE_COLUMNS).agg(F.min("loaded_at").alias("loaded_at")), "update"
-    else:
-        firsts = (lines.withWatermark("loaded_at", f"{max_gap_days} days")
-                  .dropDuplicatesWithinWatermark(LINE_COLUMNS))
-        mode = "append"
+    firsts = lines.groupBy(*LINE_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    return (firsts.writeStream.outputMode(mode).foreachBatch(write_batch)
+    return (firsts.writeStream.outputMode("update").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoplens.operators.quality import flag_lines
 from shoplens.plans import queries as q
+from shoplens.sources.star import load_star
 
 # Queries that return a lazily planned result (jobs return their stored table).
 LAZY = ["kpi_snapshot", "build_sales_lines", "top_products_share", "bottom_products_share", "top_customers",
@@ -45,3 +48,20 @@ def test_product_attributes_join_after_aggregation(spark, data_root):
         .optimizedPlan().toString()
     join_at = plan.index("Join LeftOuter")
     assert "Aggregate [product_key" in plan[join_at:]
+
+
+def test_lines_of_a_hot_customer_are_split(spark, data_root, scratch):
+    star = load_star(spark, os.path.join(data_root, "sf0.01"))
+    hot = F.when(F.pmod(F.xxhash64("order_number", "product_key"), F.lit(5)) < 2, F.lit(1)).otherwise(F.col("customer_key"))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        lines = star.order_lines.withColumn("customer_key", hot).repartition(8)
+        flagged = flag_lines(lines, star.shoppers, star.catalog)
+        assert len(flagged.collect()) == star.order_lines.count()
+        assert "skew=true" in plan_of(flagged)
+    finally:
+        for key in small:
+            spark.conf.unset(key)

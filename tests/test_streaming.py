@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from compare import normalized
 from shoplens.operators.prepare import build_sales, collapse_resent_lines
 from shoplens.sources.schemas import ALL_LINE_COLUMNS
-from shoplens.sources.star import load_star
+from shoplens.sources.star import SchemaMismatch, load_star
 from shoplens.streaming import incremental, streams
 
 
@@ -76,19 +76,10 @@ def test_dedup_equals_collapse(spark, star, scratch):
     assert normalized(got.collect()) == normalized(collapse_resent_lines(star.order_lines).collect())
 
 
-def test_bounded_dedup_keeps_every_line_once(spark, star, scratch):
-    def start(spark, landing, out, ckpt):
-        return streams.start_dedup_lines(spark, landing, out, ckpt, max_gap_days=3650)
-
-    out = run_in_three_arrivals(spark, star, scratch, start)
-    got = streams.read_dedup_lines(spark, out)
-    keys = ALL_LINE_COLUMNS[:-1]
-    assert ALL_LINE_COLUMNS[-1] == "loaded_at"
-    assert normalized(got.select(*keys).collect()) == \
-        normalized(collapse_resent_lines(star.order_lines).select(*keys).collect())
-    # Each kept arrival is the arrival of one of the line's copies.
-    copies = star.order_lines.select(*ALL_LINE_COLUMNS).distinct()
-    assert got.join(copies, on=[got[c].eqNullSafe(copies[c]) for c in ALL_LINE_COLUMNS], how="left_anti").count() == 0
+def test_files_without_a_column_fail(spark, star, scratch):
+    star.order_lines.drop("sales_amount").coalesce(1).write.parquet(f"{scratch}/landing")
+    with pytest.raises(SchemaMismatch, match="sales_amount"):
+        streams.start_daily_revenue(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt")
 
 
 def test_incremental_load_stops_and_resumes(spark, star, scratch):
@@ -96,15 +87,20 @@ def test_incremental_load_stops_and_resumes(spark, star, scratch):
     lines, shoppers, catalog = star.order_lines, star.shoppers, star.catalog
     assert incremental.load_increment(lines, shoppers, catalog, target, batch_days=120, max_batches=2) == 2
     partial = incremental.read_loaded_sales(spark, target).count()
-    # A batch written but cut off before its progress marker is rebuilt, not doubled.
-    done = incremental.committed_batches(spark, target)
-    end = done[-1]["end_day"]
-    build_sales(lines.limit(5), shoppers, catalog).write.parquet(
-        f"{target}/data/batch_end_day={end + 120}")
-    ran = incremental.load_increment(lines, shoppers, catalog, target, batch_days=120)
-    assert ran > 0
+    # Data written but cut off before its progress marker does not count.
+    build_sales(lines.limit(5), shoppers, catalog).write.parquet(f"{target}/data/window-0-cut-off")
+    assert incremental.load_increment(lines, shoppers, catalog, target, batch_days=120) > 0
     assert incremental.load_increment(lines, shoppers, catalog, target, batch_days=120) == 0
     final = incremental.read_loaded_sales(spark, target)
-    expected = build_sales(lines, shoppers, catalog)
     assert 0 < partial < final.count()
-    assert normalized(final.collect()) == normalized(expected.collect())
+    assert normalized(final.collect()) == normalized(build_sales(lines, shoppers, catalog).collect())
+
+
+def test_incremental_load_takes_lines_that_arrive_in_a_loaded_window(spark, star, scratch):
+    """Half of the arrivals, then all but a backfilled tenth, then all."""
+    lines = star.order_lines.withColumn("_draw", F.pmod(F.xxhash64("order_number", "loaded_at"), F.lit(10)))
+    middle = lines.agg(F.expr("percentile_approx(loaded_at, 0.5)")).first()[0]
+    for part in (lines.where((F.col("loaded_at") <= F.lit(middle)) & (F.col("_draw") > 0)), lines.where("_draw > 0"), lines):
+        incremental.load_increment(part, star.shoppers, star.catalog, f"{scratch}/sales")
+    expected = build_sales(star.order_lines, star.shoppers, star.catalog)
+    assert normalized(incremental.read_loaded_sales(spark, f"{scratch}/sales").collect()) == normalized(expected.collect())
