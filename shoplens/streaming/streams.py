@@ -10,6 +10,7 @@ how a scheduled job or a test drives the stream.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,16 +20,25 @@ from shoplens.sources.schemas import ALL_LINE_COLUMNS, LINE_COLUMNS, ORDER_LINES
 from shoplens.sources.star import SchemaMismatch, conform
 
 
+def check_landed_files(spark: SparkSession, source: str) -> None:
+    try:
+        landed = spark.read.parquet(source)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # no file has landed yet
+            return
+        raise
+    conform(landed, ORDER_LINES, "order_lines")
+    if other := [f.name for f in landed.schema if f.name in ORDER_LINES.names and f.dataType != ORDER_LINES[f.name].dataType]:
+        raise SchemaMismatch(f"order_lines: other types in column(s) {', '.join(other)}")
+
+
 def order_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving order lines from Parquet files matching ``source`` (a folder or glob).
 
     Fails if the files that lie there at the start lack a declared column or
     hold it as another type.
     """
-    landed = spark.read.parquet(source)
-    conform(landed, ORDER_LINES, "order_lines")
-    if other := [f.name for f in landed.schema if f.name in ORDER_LINES.names and f.dataType != ORDER_LINES[f.name].dataType]:
-        raise SchemaMismatch(f"order_lines: other types in column(s) {', '.join(other)}")
+    check_landed_files(spark, source)
     reader = spark.readStream.schema(ORDER_LINES).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -76,6 +76,11 @@ def test_dedup_equals_collapse(spark, star, scratch):
     assert normalized(got.collect()) == normalized(collapse_resent_lines(star.order_lines).collect())
 
 
+def test_a_stream_may_start_before_the_first_file(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    streams.run_until_caught_up(streams.start_daily_revenue(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"))
+
+
 def test_files_without_a_column_fail(spark, star, scratch):
     star.order_lines.drop("sales_amount").coalesce(1).write.parquet(f"{scratch}/landing")
     with pytest.raises(SchemaMismatch, match="sales_amount"):
