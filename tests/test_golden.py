@@ -170,13 +170,10 @@ def test_empty_input_gives_null_kpis(star):
 
 def test_negative_mean_truncates_toward_zero(spark, star):
     from pyspark.sql import functions as F
-    # Ship dates 2 and 3 days before ordering: mean -2.5 truncates to -2.
-    early = star.order_lines.limit(2).withColumn("ship_date", F.date_sub("order_date", 2))
-    early = early.unionByName(star.order_lines.limit(1).withColumn("ship_date", F.date_sub("order_date", 3)))
-    early = early.limit(2).union(star.order_lines.limit(0))
-    rows = early.collect()
-    expected = int(sum((r.ship_date - r.order_date).days for r in rows) / len(rows))
-    assert one(kpis.avg_shipping_days(early)).avg_days == expected
+    # Ship dates 2 and 3 days before ordering: the mean -2.5 truncates to -2, where flooring would give -3.
+    line = star.order_lines.where("order_date is not null").limit(1)
+    early = line.withColumn("ship_date", F.date_sub("order_date", 2)).union(line.withColumn("ship_date", F.date_sub("order_date", 3)))
+    assert one(kpis.avg_shipping_days(early)).avg_days == -2
 
 
 def test_tie_at_top_k_boundary_breaks_by_key(spark):
