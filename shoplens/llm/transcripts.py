@@ -101,11 +101,16 @@ def marker_odds() -> np.ndarray:
     return np.log(odds)
 
 
-def parse(transcript: str, model: TurnModel) -> list[tuple[str, str]]:
-    """Role and text of each turn. Blank lines before a turn are dropped; text is kept as it is otherwise."""
+def parse(transcript: str, model: TurnModel, known: int = 0) -> list[tuple[str, str]]:
+    """Role and text of each turn. Blank lines before a turn are dropped; text is kept as it is otherwise.
+
+    The first ``known`` lines are context: they help to tell who speaks next and
+    are left out. A turn that goes on from them is returned under its role.
+    """
     lines = [observe(line) for line in transcript.split("\n")]
     while lines and not lines[0][2].strip() and lines[0][0] == NONE:
         lines.pop(0)
+        known -= 1
     if not lines:
         return []
     markers = marker_odds()
@@ -126,10 +131,11 @@ def parse(transcript: str, model: TurnModel) -> list[tuple[str, str]]:
     for step in reversed(back):
         path.append(int(step[path[-1]]))
     turns: list[tuple[str, list[str]]] = []
-    for state, (_, _, text) in zip(reversed(path), lines):
-        if state < 3:
-            turns.append((ROLES[state], []))
-        turns[-1][1].append(text)
+    for state, (_, _, text) in list(zip(reversed(path), lines))[max(known, 0):]:
+        if state < 3 or not turns and text.strip():
+            turns.append((ROLES[state % 3], []))
+        if turns:
+            turns[-1][1].append(text)
     return [(role, "\n".join(text).strip()) for role, text in turns]
 
 
@@ -138,15 +144,25 @@ def render(turns: list[tuple[str, str]]) -> str:
     return "\n".join(f"<|{role}|>\n{text}" for role, text in turns)
 
 
-def format_transcripts(transcripts: DataFrame, model: TurnModel, keys: tuple[str, ...] = ("conv_id",)) -> DataFrame:
+def format_transcripts(transcripts: DataFrame, model: TurnModel, keys: tuple[str, ...] = ("conv_id",),
+                       context: str | None = None) -> DataFrame:
     """The ``keys`` columns with ``roles`` (array by turn), ``n_turns`` and ``text`` in canonical form.
 
-    NULL and blank transcripts have no turns and empty text.
+    NULL and blank transcripts have no turns and empty text. ``context`` names a
+    column with the lines that came right before a transcript, NULL if it starts
+    the chat.
     """
+    # The number of context lines, then those lines, then the transcript.
+    before = F.lit(None).cast("string") if context is None else F.col(context)
+    text = F.concat(F.coalesce(F.concat(F.size(F.split(before, "\n", -1)), F.lit("\n"), before), F.lit("0")), F.lit("\n"),
+                    F.coalesce("text", F.lit("")))
+    transcripts = transcripts.select(*keys, text.alias("_lines"))
+
     def make():
         def work(texts: list[bytes]) -> list[pa.Array]:
-            turns = [parse(text.decode("utf-8", "replace"), model) for text in texts]
+            split = [text.decode("utf-8", "replace").split("\n", 1) for text in texts]
+            turns = [parse(text, model, int(known)) for known, text in split]
             return [pa.array([[role for role, _ in found] for found in turns], pa.list_(pa.string())),
                     pa.array(list(map(len, turns)), pa.int64()), pa.array(list(map(render, turns)), pa.string())]
         return work
-    return map_texts(transcripts, "roles array<string>, n_turns bigint, text string", make, keys)
+    return map_texts(transcripts, "roles array<string>, n_turns bigint, text string", make, keys, "_lines")

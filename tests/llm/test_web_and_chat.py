@@ -86,3 +86,13 @@ def test_roles_are_recovered(spark):
     assert found.where("n_turns = 4").first().text.startswith("<|user|>\nHow do I boil an egg?")
     untrained = transcripts.train(spark.createDataFrame([], schema))
     assert transcripts.parse("Q: a?\nA: b", untrained) == [("user", "a?"), ("assistant", "b")]
+
+
+def test_a_chat_goes_on_from_its_context(spark):
+    schema = "conv_id bigint, turn int, role string, text string"
+    model = transcripts.train(spark.createDataFrame(TURNS, schema))
+    # Made-up lines without markers: alone they read as a user's first words.
+    rows = spark.createDataFrame([(1, "Fine.", None), (2, "Fine.", "User: Is it done?\nAI: Yes."), (3, " ", "User: How is it?")],
+                                 "conv_id bigint, text string, before string")
+    found = {r.conv_id: (r.roles, r.text) for r in transcripts.format_transcripts(rows, model, context="before").collect()}
+    assert found == {1: (["user"], "<|user|>\nFine."), 2: (["assistant"], "<|assistant|>\nFine."), 3: ([], "")}
