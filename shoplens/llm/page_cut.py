@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.corpus import map_texts
 
-# Comments, elements whose inside is never text to read, tags, and what a cut-off page leaves of a tag.
+# Elements whose inside is never text to read. Code goes on to the end of the page if its end tag is missing.
+CODE = ("script", "style")
+UNREAD = (*CODE, "template", "noscript", "iframe", "object", "svg", "select", "textarea", "button", "title")
+END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in UNREAD}
+# Comments, self-closed svg elements, start tags of unread elements, tags, and what a cut-off page leaves of a tag.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|object|svg|select|textarea|button|title)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    rf"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>|<({"|".join(UNREAD)})(?=[\s/>])[^>]*>
     |<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-z][^>]*(?:>|\Z)""", re.S | re.I | re.X)
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt
     ruby s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -70,6 +74,7 @@ def blocks(page: str) -> list[Block]:
     pieces: list[str] = []
     stack = [("", 0, 0)]  # open elements: tag, part, number
     linked = in_link = number = at = 0
+    endless = set()  # unread elements without an end tag in the rest of the page
 
     def close_block() -> None:
         nonlocal linked
@@ -80,12 +85,19 @@ def blocks(page: str) -> list[Block]:
         pieces.clear()
         linked = 0
 
-    for match in MARKUP.finditer(page):
+    while match := MARKUP.search(page, at):
         if match.start() > at:
             pieces.append(page[at:match.start()])
             if in_link:
                 linked += match.start() - at
         at = match.end()
+        unread = match[1] and match[1].lower()
+        if unread and unread not in endless:
+            end = END_TAGS[unread].search(page, at)
+            if end or unread in CODE:
+                at = end.end() if end else len(page)
+            else:
+                endless.add(unread)
         tag = match[3]
         if not tag:
             continue

@@ -23,6 +23,10 @@ def test_main_text_of_a_page():
     assert page_cut.main_text(PAGE, WEIGHTS) == "Fish & chips\nFirst with bold text here.\nSecond one.\none\ntwo"
     heads = '<div class="site-header">My site</div><div class="post"><div class="post-header">Fish</div><p>One.</p></div>'
     assert page_cut.main_text(heads, WEIGHTS) == "Fish\nOne."
+    for start in ("<svg-icon name='x'></svg-icon>", "<button-group><b>", "<svg viewBox='0 > 1'/>", "<SVG/>", "<select>", "<svg>", "<title-bar>"):
+        assert page_cut.main_text(f"<article><p>One.</p>{start}<p>Two.</p></article>", WEIGHTS) == "One.\nTwo.", start
+    hidden = "<svg a='/'><title>no</title></svg ><Button>no</button><script>'<p>no</p>'</SCRIPT\n><p>Two.</p><script>no"
+    assert page_cut.main_text(f"<article><p>One.</p>{hidden}", WEIGHTS) == "One.\nTwo."
     assert page_cut.main_text("", WEIGHTS) == page_cut.main_text("<nav>x</nav>", WEIGHTS) == ""
 
 
