@@ -2,7 +2,8 @@
 
 A line is boilerplate on a site if the pages that contain it are more than a
 given share of the site's pages. Lines are counted once a page, blank lines
-never. At most (lines on a page) / (share) different lines can exceed the share,
+never. Pages of one text count as one page, so that copies of an article do not
+make its own lines boilerplate. At most (lines on a page) / (share) different lines can exceed the share,
 so a site's boilerplate is a short list, whatever the site's size, and joins the
 pages as one row per site: pages are neither cut up nor gathered by line.
 """
@@ -16,10 +17,11 @@ from shoplens.llm.corpus import store
 
 SITE_LINES_SQL = """
 WITH pages AS (SELECT doc_id, coalesce(source, '') AS site, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
-sizes AS (SELECT site, count(*) AS pages FROM pages GROUP BY site),
+texts AS (SELECT DISTINCT site, lines FROM pages),
+sizes AS (SELECT site, count(*) AS pages FROM texts GROUP BY site),
 shared AS (
     SELECT site, line, count(*) AS n
-    FROM (SELECT site, unnest(list_distinct(list_transform(lines, lambda x: trim(x)))) AS line FROM pages)
+    FROM (SELECT site, unnest(list_distinct(list_transform(lines, lambda x: trim(x)))) AS line FROM texts)
     WHERE line <> '' GROUP BY site, line),
 boilerplate AS (
     SELECT site, list(line) AS dropped FROM shared JOIN sizes USING (site)
@@ -42,18 +44,22 @@ def drop_site_boilerplate(pages: DataFrame, site: str, share: float = 0.01, leas
                           key: str = "doc_id") -> DataFrame:
     """One row per page: its key, ``site``, the ``text`` that is left, ``n_lines`` and ``n_dropped``.
 
-    A line goes if it is on at least ``least_pages`` pages of the site and on
-    more than ``share`` of them. A NULL text has one empty line; pages without a
+    A line goes if it is on at least ``least_pages`` pages of different text of
+    the site and on more than ``share`` of them. A NULL text has one empty line; pages without a
     site form one site with the empty name.
     """
-    pages = pages.select(F.col(key), F.coalesce(site, F.lit("")).alias("site"),
-                         F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("lines"))
-    sizes = store(pages.groupBy("site").agg(F.count("*").alias("pages")), "site-sizes")
+    pages = pages.select(F.col(key), F.coalesce(site, F.lit("")).alias("site"), F.coalesce("text", F.lit("")).alias("text"))
+    split = F.split("text", "\n", -1).alias("lines")
     lines = F.array_distinct(F.transform(F.filter("lines", lambda line: F.trim(line) != ""), mark))
-    shared = (pages.select("site", F.explode(lines).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
-              .where(F.col("n") >= least_pages))
-    boilerplate = store(shared.join(sizes, "site").where(F.col("n") > share * F.col("pages"))
+    # The empty line stands for the page itself: its count is the site's size.
+    counts = store(pages.select("site", "text").distinct().select("site", split)
+                   .select("site", F.explode(F.array_append(lines, F.lit(""))).alias("line"))
+                   .groupBy("site", "line").agg(F.count("*").alias("n")).where((F.col("n") >= least_pages) | (F.col("line") == "")),
+                   "site-lines")
+    sizes = counts.where("line = ''").select("site", F.col("n").alias("pages"))
+    boilerplate = store(counts.where("line <> ''").join(sizes, "site").where(F.col("n") > share * F.col("pages"))
                         .groupBy("site").agg(F.collect_list("line").alias("dropped")), "site-boilerplate")
+    pages = pages.select(key, "site", split)
     rest = F.filter("lines", lambda line: ~F.array_contains(F.coalesce("dropped", F.array().cast("array<string>")), mark(line)))
     return pages.join(boilerplate, "site", "left").withColumn("rest", rest).select(
         key, "site", F.array_join("rest", "\n").alias("text"), F.size("lines").cast("long").alias("n_lines"),

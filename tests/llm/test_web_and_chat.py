@@ -65,6 +65,13 @@ def test_site_lines_equal_sql(spark, data_root, sample):
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_copied_pages_keep_their_lines(spark):
+    # Made-up site: 100 different pages under one menu line, one of them there five times.
+    rows = [(i, "s", f"Menu\nstory {i}\nend of {i}") for i in [*range(100), 7, 7, 7, 7]]
+    found = site_lines.drop_site_boilerplate(spark.createDataFrame(rows, "doc_id bigint, source string, text string"), "source")
+    assert sorted(r.text for r in found.collect()) == sorted(f"story {i}\nend of {i}" for i, _, _ in rows)
+
+
 def test_site_lines_run_without_python(spark, odd, empty):
     found = site_lines.drop_site_boilerplate(odd, "lang")
     assert found.count() == odd.count() and site_lines.drop_site_boilerplate(empty, "lang").count() == 0
