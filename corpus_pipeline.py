@@ -32,7 +32,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat documents so that tokens per language meet the target shares: each is used once to four times on average."""
+    """Repeat documents so that tokens per language meet the target shares: each is used once to four times on average.
+
+    Languages too rare to reach their share that way are logged with the share they get.
+    """
     mixture = queries.language_mixture(spark, base_dir, docs, least_rate=1.0, most_rate=4.0)
     rated = mixing.rates(whole_rows(docs), mixture, ("row",))
     copies = mixing.copies("rate", "row")

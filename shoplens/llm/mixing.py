@@ -14,6 +14,7 @@ nothing but its part of one pass.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 from shoplens.llm.corpus import labelled_texts, map_texts, store
 
 PAIR_BUCKETS = 1024
+# A share of tokens this far from its target is reported.
+MISSED = 0.005
+log = logging.getLogger(__name__)
 
 
 def letter_pairs(text: bytes) -> np.ndarray:
@@ -112,16 +116,26 @@ def stacked(column: pa.Array) -> np.ndarray:
 
 @dataclass
 class Mixture:
-    """What a document's rate follows from: its posteriors under ``model`` and the gradient steps."""
+    """What a document's rate follows from: its posteriors under ``model`` and the gradient steps.
+
+    ``targets`` and ``reached`` are shares of tokens by domain; no tokens reach none.
+    """
 
     model: DomainClassifier
     steps: list[np.ndarray]
     bounds: tuple[float, float]
+    targets: dict[str, float]
+    reached: dict[str, float]
+
+    def missed(self) -> dict[str, tuple[float, float]]:
+        """Target and reached share of the domains that are off target."""
+        return {domain: (self.targets[domain], share) for domain, share in self.reached.items()
+                if abs(share - self.targets[domain]) > MISSED}
 
 
 def fit_steps(members: DataFrame, weights: dict[str, float], total: float | None, bounds: tuple[float, float],
-              tolerance: float = 1e-3, most_steps: int = 200) -> list[np.ndarray]:
-    """Gradient steps that bring expected domain totals to ``weights`` times ``total`` tokens.
+              tolerance: float = 1e-3, most_steps: int = 200) -> tuple[list[np.ndarray], np.ndarray]:
+    """Gradient steps that bring expected domain totals to ``weights`` times ``total`` tokens, and the totals they reach.
 
     Stops when every domain's total is right to ``tolerance`` of all tokens, when
     a step no longer closes a hundredth of the gap (the targets are out of reach
@@ -146,7 +160,7 @@ def fit_steps(members: DataFrame, weights: dict[str, float], total: float | None
 
     now, products = totals([])
     if not now.sum():
-        return []
+        return [], now
     goal = share * (total if total is not None else now.sum() if bounds[0] < 1 else (now / np.maximum(share, 1e-9)).max())
     # Moving all rates along a step changes totals by the products times the step. Their inverse makes steps equally
     # long for rare and frequent domains; while no rate sits on its bound, one step meets the targets.
@@ -160,7 +174,7 @@ def fit_steps(members: DataFrame, weights: dict[str, float], total: float | None
         left = np.abs(gap).sum()
         steps.append(whiten @ gap)
         now, _ = totals(steps)
-    return steps
+    return steps, now
 
 
 def fit(docs: DataFrame, model: DomainClassifier, weights: dict[str, float], total_tokens: float | None = None,
@@ -170,13 +184,19 @@ def fit(docs: DataFrame, model: DomainClassifier, weights: dict[str, float], tot
     ``total_tokens`` defaults to the tokens at hand; with a ``least_rate`` of 1,
     which keeps every document, to the smallest total that allows it. A
     ``most_rate`` bounds how often one document is repeated; domains too small to
-    reach their target within it come as near as it allows.
+    reach their target within it come as near as it allows. Missed targets are
+    logged as a warning and stay readable in the mixture.
     """
     if list(weights) != model.domains:
         raise ValueError("weights must name the model's domains in their order")
     members = store(memberships(docs, model, ()), "memberships")
     bounds = (least_rate, most_rate)
-    return Mixture(model, fit_steps(members, weights, total_tokens, bounds), bounds)
+    steps, totals = fit_steps(members, weights, total_tokens, bounds)
+    mixture = Mixture(model, steps, bounds, {domain: weight / sum(weights.values()) for domain, weight in weights.items()},
+                      dict(zip(weights, (totals / totals.sum()).tolist())) if totals.sum() else {})
+    for domain, (target, share) in mixture.missed().items():
+        log.warning("%s has %.1f %% of the tokens, its target is %.1f %%", domain, 100 * share, 100 * target)
+    return mixture
 
 
 def rates(docs: DataFrame, mixture: Mixture, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -34,6 +34,17 @@ def test_repeats_stay_within_their_bound(docs):
     assert np.allclose(found["rate"][german], 3, atol=0.05) and np.allclose(found["rate"][~german], 1, atol=0.05)
 
 
+def test_missed_targets_are_reported(docs, caplog):
+    model = mixing.train(docs, docs, list(WEIGHTS))
+    assert not mixing.fit(docs, model, WEIGHTS, least_rate=1.0).missed() and not caplog.messages
+    bounded = mixing.fit(docs, model, WEIGHTS, least_rate=1.0, most_rate=3.0)
+    found = mixing.rates(docs, bounded).toPandas()
+    totals = (found["rate"] * found["n_tokens"]).to_numpy() @ np.stack(found["posteriors"])
+    assert np.allclose(list(bounded.reached.values()), totals / totals.sum()) and bounded.reached["de"] < 0.3
+    assert bounded.missed() == {name: (WEIGHTS[name], bounded.reached[name]) for name in WEIGHTS}
+    assert len(caplog.messages) == 2 and "its target is 70.0 %" in caplog.text
+
+
 def test_targets_out_of_reach_and_odd_rows(spark, docs, odd, empty):
     english = docs.where("label = 'en'")
     model = mixing.train(docs, docs, list(WEIGHTS))
