@@ -43,10 +43,11 @@ def mix_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every document in place of its text, with their number and whether they decode to the text."""
-    tokens = bpe.encode_documents(whole_rows(docs), queries.tokenizer_path(), ("row",))
-    others = [F.col("row")[name].alias(name) for name in docs.columns if name not in ("text", "n_tokens", "token_ids")]
-    return tokens.select(*others, (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
+    """Token ids of every document in place of its text, with their number and whether they decode to the text (``decodes``)."""
+    tokens = bpe.encode_documents(whole_rows(docs), queries.tokenizer_path(), ("row",), checked=True)
+    made = ("text", "n_tokens", "token_ids", "decodes")
+    others = [F.col("row")[name].alias(name) for name in docs.columns if name not in made]
+    return tokens.select(*others, (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", "decodes")
 
 
 STAGES = [

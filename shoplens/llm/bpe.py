@@ -194,20 +194,28 @@ def read_spec(path: str) -> str:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, keys: tuple[str, ...] = ("doc_id",), checked: bool = False) -> DataFrame:
     """The ``keys`` columns and ``token_ids`` of every whole text.
 
     ``token_ids`` is binary: little-endian unsigned 32-bit numbers, as training
     loaders map them into memory; four bytes a token, none for NULL and empty
     texts. ``tokenizer`` is the path of a byte-level ``tokenizer.json`` on the
-    driver, which sends its content (a few MB) to the workers once.
+    driver, which sends its content (a few MB) to the workers once. If
+    ``checked``, the ids are decoded again and ``decodes`` says whether they give
+    the text.
     """
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer))
 
     def make():
         encode = encoder(spec.value).encode
-        return lambda texts: [pa.array([encode(text.decode("utf-8", "replace")) for text in texts], pa.binary())]
-    return map_texts(docs, "token_ids binary", make, keys)
+        decode = decoder(spec.value).decode if checked else None
+
+        def work(texts: list[bytes]) -> list[pa.Array]:
+            found = [encode(text.decode("utf-8", "replace")) for text in texts]
+            same = [[decode(np.frombuffer(ids, dtype="<u4")) == text for ids, text in zip(found, texts)]] if checked else []
+            return [pa.array(found, pa.binary()), *(pa.array(column, pa.bool_()) for column in same)]
+        return work
+    return map_texts(docs, "token_ids binary" + ", decodes boolean" * checked, make, keys)
 
 
 def decode_documents(tokens: DataFrame, tokenizer: str, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
