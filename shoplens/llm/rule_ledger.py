@@ -19,7 +19,10 @@ from shoplens.llm.corpus import map_texts
 SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(ord("A"), ord("Z") + 1))
 CONTINUATION = bytes(range(0x80, 0xC0))
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_distinct_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_distinct_words",
+            "n_block_words")
+# Words of a block. The share of different words falls with length, so long texts are measured by blocks.
+BLOCK = 2000
 
 # Bit number, name and failing condition over the measurements. A bit never changes its meaning; new rules get new bits.
 RULES = {
@@ -30,6 +33,7 @@ RULES = {
     "repeated_lines": (4, "n_dup_lines > 2 and 100 * n_dup_lines > 30 * n_lines"),
     "word_length": (5, "word_chars < 2 * n_words or word_chars > 15 * n_words"),
     "few_different_words": (6, "100 * n_distinct_words < 10 * n_words and n_words < 2000"),
+    "few_different_words_a_block": (7, f"n_words >= {BLOCK} and 100 * n_block_words < 10 * {BLOCK} * ceil(n_words / {BLOCK})"),
 }
 BASE = ("too_few_words", "repeated_windows")
 POLICIES = {"base": BASE, "strict": tuple(RULES)}
@@ -40,7 +44,9 @@ def measure(text: bytes) -> tuple[int, ...]:
 
     ``word_chars`` counts code points in words, ``n_dup_lines`` lines with a word
     that equal an earlier line, ``n_repeat_words`` words inside a window of three
-    words that occurs at least twice, its first place included.
+    words that occurs at least twice, its first place included. ``n_block_words``
+    adds up the different words of each block; the last block of a long text
+    reaches back to be as long as the others.
     """
     words = text.split()
     joined = b"".join(words)
@@ -54,9 +60,12 @@ def measure(text: bytes) -> tuple[int, ...]:
             if often[window] > 1:
                 repeated += at + 3 - max(at, end)
                 end = at + 3
+    different = len(set(words))
+    in_blocks = different if len(words) <= BLOCK else sum(
+        len(set(words[start:start + BLOCK])) for start in (min(at, len(words) - BLOCK) for at in range(0, len(words), BLOCK)))
     return (len(words), len(joined.translate(None, CONTINUATION)), len(text) - len(text.translate(None, SYMBOLS)),
             len(lines) - len(set(lines)), repeated, len(lines), len(text) - len(text.translate(None, UPPER)),
-            len(set(words)))
+            different, in_blocks)
 
 
 def ledger(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:

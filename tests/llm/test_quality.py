@@ -70,3 +70,14 @@ def test_ledger_policies_and_ablations(spark, odd, empty):
     found = {r.rule: (r.fail, r.only_this, r.rejected_without) for r in rule_ledger.ablations(entries, "strict").collect()}
     assert found["shouting"] == (1, 1, 3) and found["too_few_words"][0] == 2
     assert rule_ledger.ledger(odd).count() == odd.count() and rule_ledger.ledger(empty).count() == 0
+
+
+def test_long_word_salads_fail_like_short_ones(spark):
+    draw = np.random.default_rng(0)
+    salad = [f"word{i}" for i in draw.integers(0, 150, 20_000)]
+    prose = [f"word{i}" for i in draw.integers(0, 3000, 20_000)]
+    docs = spark.createDataFrame([(n, kind, " ".join(words[:n])) for n in (1999, 2000, 2001, 2100, 20_000)
+                                  for kind, words in (("salad", salad), ("prose", prose))], "doc_id bigint, kind string, text string")
+    rules = ("few_different_words", "few_different_words_a_block")
+    found = rule_ledger.ledger(docs, ("doc_id", "kind")).where(rule_ledger.fails(rules)).collect()
+    assert sorted((row.doc_id, row.kind) for row in found) == [(n, "salad") for n in (1999, 2000, 2001, 2100, 20_000)]
