@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import pct_of
@@ -57,6 +57,29 @@ def new_and_returning_customers(lines: DataFrame) -> DataFrame:
                  F.count_if(F.col("period") > F.col("first_period")).alias("returning_customers")))
 
 
+def sales_to_date(lines: DataFrame, day_calendar: DataFrame) -> DataFrame:
+    """Revenue of every calendar day, with month, quarter and year to date and last year's year to date.
+
+    Lines are summed per day first. The running sums cover every day that has
+    lines, also days that the calendar lacks, so a calendar that starts
+    mid-year still shows the whole year to date. 29 February compares with
+    28 February.
+    """
+    days = (lines.where(F.col("order_date").isNotNull()).groupBy(F.col("order_date").alias("calendar_date"))
+            .agg(F.coalesce(F.sum(AMOUNT), F.lit(0)).alias("revenue"))
+            .join(day_calendar.select("calendar_date", F.lit(True).alias("listed")).distinct(), "calendar_date", "full")
+            .withColumn("revenue", F.coalesce("revenue", F.lit(0))))
+
+    def to_date(unit: str) -> Column:
+        period = Window.partitionBy(F.trunc("calendar_date", unit)).orderBy("calendar_date").rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("revenue").over(period).cast("decimal(38,4)").alias(f"{unit}_to_date")
+
+    running = days.select("calendar_date", "listed", F.col("revenue").cast("decimal(29,4)").alias("revenue"),
+                          *(to_date(unit) for unit in ("month", "quarter", "year"))).where("listed").drop("listed")
+    last_year = running.select(F.col("calendar_date").alias("day_before"), F.col("year_to_date").alias("last_year_to_date"))
+    return running.join(last_year, F.add_months("calendar_date", -12) == F.col("day_before"), "left").drop("day_before")
+
+
 def customer_cohort_retention(lines: DataFrame) -> DataFrame:
     """Share of each first-order-month cohort that orders in each later month.
 
@@ -113,3 +136,14 @@ CUSTOMER_COHORT_RETENTION_SQL = (
     "CAST(a.p - a.c AS INTEGER) AS months_since_first, CAST(a.n AS BIGINT) AS customers, "
     "CAST(s.size AS BIGINT) AS cohort_size, round(CAST(a.n AS DOUBLE) * 100.0 / CAST(s.size AS DOUBLE), 2) AS retention_pct "
     "FROM a JOIN s ON a.c = s.c")
+SALES_TO_DATE_SQL = (
+    "WITH d AS (SELECT DISTINCT calendar_date AS day FROM day_calendar), "
+    "t AS (SELECT day, (SELECT sum(sales_amount) FROM order_lines WHERE order_date = day) AS revenue, "
+    "(SELECT sum(sales_amount) FROM order_lines WHERE order_date BETWEEN date_trunc('month', day) AND day) AS m, "
+    "(SELECT sum(sales_amount) FROM order_lines WHERE order_date BETWEEN date_trunc('quarter', day) AND day) AS q, "
+    "(SELECT sum(sales_amount) FROM order_lines WHERE order_date BETWEEN date_trunc('year', day) AND day) AS y FROM d) "
+    "SELECT t.day AS calendar_date, CAST(coalesce(t.revenue, 0) AS DECIMAL(29,4)) AS revenue, "
+    "CAST(coalesce(t.m, 0) AS DECIMAL(38,4)) AS month_to_date, CAST(coalesce(t.q, 0) AS DECIMAL(38,4)) AS quarter_to_date, "
+    "CAST(coalesce(t.y, 0) AS DECIMAL(38,4)) AS year_to_date, "
+    "CASE WHEN p.day IS NOT NULL THEN CAST(coalesce(p.y, 0) AS DECIMAL(38,4)) END AS last_year_to_date "
+    "FROM t LEFT JOIN t p ON p.day = CAST(t.day - INTERVAL 1 YEAR AS DATE)")

@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import approx, customers, fulfilment, kpis, prepare, products, quality, rfm, trends
+from shoplens.operators import approx, baskets, customers, fulfilment, kpis, loyalty, planning, prepare, products, quality, rfm, trends
 from shoplens.operators import budget as budget_ops
+from shoplens.operators import slicer
 from shoplens.plans import jobs
 from shoplens.session import run_folder
 from shoplens.sources.schemas import ALL_LINE_COLUMNS
@@ -457,6 +458,60 @@ def quarter_revenue_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.quarter_revenue_share(_lines(spark, base_dir))
 
 
+# Baskets, loyalty and planning --------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_lines(spark, base_dir))
+
+
+def next_product_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = _star(spark, base_dir)
+    return baskets.next_product_offers(star.order_lines, star.catalog)
+
+
+def sales_slicer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What women bought of the current products in the last order year, by city and category."""
+    star = _star(spark, base_dir)
+    year = slicer.Days(AS_OF.replace(year=AS_OF.year - 1), AS_OF - dt.timedelta(days=1))
+    return slicer.sales_slicer(star.order_lines, star.shoppers, star.catalog,
+                               {"gender": ["Female"], "status": ["Current"], "order_date": year}, ["city", "category"])
+
+
+def sales_to_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = _star(spark, base_dir)
+    return trends.sales_to_date(star.order_lines, star.day_calendar)
+
+
+def customer_reactivation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loyalty.customer_reactivation(_lines(spark, base_dir), gap_months=6)
+
+
+def customer_first_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = _star(spark, base_dir)
+    return loyalty.customer_first_product(star.order_lines, star.catalog)
+
+
+def repeat_purchase_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores as of the last quarter, so that its orders show how good they are."""
+    return loyalty.repeat_purchase_scores(_lines(spark, base_dir), dt.date(2022, 10, 1))
+
+
+def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movement between RFM segments over the last order year."""
+    return rfm.segment_migration(_lines(spark, base_dir), AS_OF.replace(year=AS_OF.year - 1), AS_OF)
+
+
+def category_budget_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = _star(spark, base_dir)
+    return planning.category_budget_allocation(star.order_lines, star.catalog, star.monthly_budget)
+
+
+def revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts of the last known half year, as a test, and of the budget months after it."""
+    star = _star(spark, base_dir)
+    return planning.revenue_forecast(star.order_lines, star.monthly_budget, dt.date(2022, 7, 1))
+
+
 # Streams ----------------------------------------------------------------------------
 
 def _order_line_files(base_dir: str) -> str:
