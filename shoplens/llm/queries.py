@@ -6,14 +6,17 @@ Every function takes ``(spark, base_dir)`` and reads whole tables and whole text
 from __future__ import annotations
 
 import os
+import zlib
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, digest_index, mixing, page_cut, passage_quality, rule_ledger, simhash
+from shoplens.llm import bpe, digest_index, mixing, page_cut, passage_quality, rule_ledger, simhash, spelling
 from shoplens.llm.corpus import read_table
 from shoplens.llm.piece_counts import count_pieces
 from shoplens.llm.site_lines import drop_site_boilerplate
+from shoplens.llm.term_counts import count_terms
 from shoplens.session import run_folder
 
 # Target shares of tokens by language.
@@ -102,3 +105,31 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every web page: ``page_id, url, text, n_chars``."""
     pages = read_table(spark, base_dir, "pages")
     return page_cut.extract(pages, page_cut.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+# Letters A-Z, a-z and U+00C0 to U+00FF as single bytes, A-Z in lower case; everything else parts words.
+LETTERS = bytes(b if b >= 0xC0 or chr(b).isalpha() and b < 128 else 32 for b in range(256)).lower()
+# One of so many runs of letters of a document loses a letter.
+TYPO_EVERY = 31
+
+
+def mistyped_words(of: tuple[str, ...], text: str) -> Counter:
+    """Words of seven letters or more with their counts, after a fixed draw by document and word has left out some letters.
+
+    The left-out letters are made up: they plant typing errors whose right forms are known.
+    """
+    seed = zlib.crc32(f"{of[0]}:".encode())
+    found: Counter = Counter()
+    for run, n in Counter(text.encode("latin-1", "replace").translate(LETTERS).split()).items():
+        draw = zlib.crc32(run if run.isascii() else run.decode("latin-1").encode(), seed)
+        if draw % TYPO_EVERY == 0:
+            run = run[:draw % len(run)] + run[draw % len(run) + 1:]
+        if len(run) >= 7:
+            found[run if run.isascii() else run.decode("latin-1").encode()] += n
+    return found
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every repeated word with the form it is a variant of: ``word, form, root, n, n_near, form_n``."""
+    words = count_terms(read_table(spark, base_dir, "documents"), ["doc_id"], mistyped_words)
+    return spelling.variant_forms(words.where("n >= 2").withColumnRenamed("term", "word"))
