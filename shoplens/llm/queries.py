@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.llm import bpe, digest_index, mixing, page_cut, passage_quality, rule_ledger, simhash, spelling
 from shoplens.llm.corpus import read_table
 from shoplens.llm.piece_counts import count_pieces
+from shoplens.llm.recount import source_divergence
 from shoplens.llm.site_lines import drop_site_boilerplate
 from shoplens.llm.term_counts import count_terms
 from shoplens.session import run_folder
@@ -133,3 +134,8 @@ def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every repeated word with the form it is a variant of: ``word, form, root, n, n_near, form_n``."""
     words = count_terms(read_table(spark, base_dir, "documents"), ["doc_id"], mistyped_words)
     return spelling.variant_forms(words.where("n >= 2").withColumnRenamed("term", "word"))
+
+
+def source_term_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each source's terms differ from its language's and other sources': ``lang, source, part, item, value, rank``."""
+    return source_divergence(read_table(spark, base_dir, "documents"))
