@@ -12,7 +12,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, digest_index, mixing, page_cut, passage_quality, rule_ledger, simhash, spelling
+from shoplens.llm import bpe, digest_index, mixing, ngram_model, page_cut, passage_quality, rule_ledger, simhash, spelling
 from shoplens.llm.corpus import read_table
 from shoplens.llm.piece_counts import count_pieces
 from shoplens.llm.recount import source_divergence
@@ -28,9 +28,9 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def held_out() -> Column:
-    """The third of the documents whose labels no model sees."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+def held_out(parts: int = 3) -> Column:
+    """The documents that no model learns from: a third, or another part."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 1, F.lit(False))
 
 
 def quality_model(spark: SparkSession, base_dir: str) -> passage_quality.PassageAttention:
@@ -139,3 +139,15 @@ def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_term_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each source's terms differ from its language's and other sources': ``lang, source, part, item, value, rank``."""
     return source_divergence(read_table(spark, base_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability under a word-pair model of four fifths of them.
+
+    Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    model = ngram_model.train(docs.where(~held_out(5)), order=2)
+    scored = ngram_model.score_documents(docs, model)
+    return scored.select("doc_id", held_out(5).alias("held_out"), "n_tokens", "n_known", F.lit(model.trained_on).alias("train_tokens"),
+                         "base_score", "score")

@@ -100,7 +100,8 @@ def perfect_hashes(terms: DataFrame, shard_terms: int) -> DataFrame:
 
     sizes = terms.groupBy("lang").agg(F.ceil(F.count("*") / shard_terms).cast("int").alias("shards"))
     dealt = terms.join(sizes, "lang").withColumn("shard", F.pmod(F.xxhash64("term"), F.col("shards")).cast("int"))
-    return dealt.groupBy("lang", "shard").applyInArrow(build, "lang string, shard int, shards int, terms array<string>, hash binary")
+    # A large language has many shards, so they are dealt out by shard too.
+    return dealt.repartition("lang", "shard").groupBy("lang", "shard").applyInArrow(build, "lang string, shard int, shards int, terms array<string>, hash binary")
 
 
 def recount(docs: DataFrame, hashes: DataFrame) -> DataFrame:
