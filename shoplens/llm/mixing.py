@@ -4,18 +4,21 @@ Documents do not need a domain of their own. A classifier learned from a
 labelled table gives every document a posterior over domains, and each document
 counts toward a domain in that proportion. A non-negative rate per document
 (how often it is used) is then fitted by projected-gradient least squares:
-expected domain totals are sums over all documents, so a step is one pass that
-adds up a few numbers per domain. Only those totals reach the driver.
-
-A document's rate follows from its posterior and the steps so far. Passes
-replay the steps instead of storing rates, so an executor that is lost costs
-nothing but its part of one pass.
+expected domain totals are sums over all documents, so a pass over them adds up
+a few numbers per domain. Only those totals reach the driver.
+
+The gradient step is implicit. Plain steps follow the gap that they set out from
+and need very many passes where targets are out of reach. An implicit step
+follows the gap that it leaves behind, so one very long step ends at the least
+squares solution, and of several solutions at the one closest to using every
+document once. A document's rate is then 1 plus its posterior times the step,
+projected onto the allowed rates, and nothing has to be stored per document.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,17 +98,14 @@ def memberships(docs: DataFrame, model: DomainClassifier, keys: tuple[str, ...]
             ends = np.arange(len(texts) + 1, dtype=np.int32) * found.shape[1]
             columns = [pa.array([len(text.split()) for text in texts], pa.int64()),
                        pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))]
-            return columns + ([pa.array(replay(found, mixture.steps, mixture.bounds))] if mixture else [])
+            return columns + ([pa.array(stepped(found, mixture.step, mixture.bounds))] if mixture else [])
         return work
     return map_texts(docs, "n_tokens bigint, posteriors array<double>" + ", rate double" * bool(mixture), make, keys)
 
 
-def replay(posteriors: np.ndarray, steps: list[np.ndarray], bounds: tuple[float, float]) -> np.ndarray:
-    """Rates after gradient steps that all start at a rate of 1, each projected onto the allowed rates."""
-    rates = np.ones(len(posteriors))
-    for step in steps:
-        rates = np.clip(rates + posteriors @ step, *bounds)
-    return rates
+def stepped(posteriors: np.ndarray, step: np.ndarray, bounds: tuple[float, float]) -> np.ndarray:
+    """Rates after a gradient step from a rate of 1, projected onto the allowed rates."""
+    return np.clip(1 + posteriors @ step, *bounds)
 
 
 def stacked(column: pa.Array) -> np.ndarray:
@@ -116,13 +116,13 @@ def stacked(column: pa.Array) -> np.ndarray:
 
 @dataclass
 class Mixture:
-    """What a document's rate follows from: its posteriors under ``model`` and the gradient steps.
+    """What a document's rate follows from: its posteriors under ``model`` and the gradient step.
 
     ``targets`` and ``reached`` are shares of tokens by domain; no tokens reach none.
     """
 
     model: DomainClassifier
-    steps: list[np.ndarray]
+    step: np.ndarray
     bounds: tuple[float, float]
     targets: dict[str, float]
     reached: dict[str, float]
@@ -133,48 +133,75 @@ class Mixture:
                 if abs(share - self.targets[domain]) > MISSED}
 
 
-def fit_steps(members: DataFrame, weights: dict[str, float], total: float | None, bounds: tuple[float, float],
-              tolerance: float = 1e-3, most_steps: int = 200) -> tuple[list[np.ndarray], np.ndarray]:
-    """Gradient steps that bring expected domain totals to ``weights`` times ``total`` tokens, and the totals they reach.
-
-    Stops when every domain's total is right to ``tolerance`` of all tokens, when
-    a step no longer closes a hundredth of the gap (the targets are out of reach
-    for these documents) or after ``most_steps``.
+def adder(members: DataFrame) -> Callable[[Callable], np.ndarray]:
+    """A function that adds up what ``work(tokens, posteriors)`` gives for all parts of the stored memberships."""
+    def add(work: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = [work(batch.column(0).to_numpy(zero_copy_only=False).astype(float), stacked(batch.column(1)))
+                     for batch in batches if batch.num_rows]
+            part = np.sum(parts, axis=0) if parts else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(part))), pa.array(part)], names=["place", "part"])
+        return (members.select("n_tokens", "posteriors").mapInArrow(run, "place bigint, part double")
+                .groupBy("place").agg(F.sum("part").alias("part")).orderBy("place").toPandas()["part"].to_numpy())
+    return add
+
+
+# Lengths of the implicit step, as multiples of the longest plain step that cannot overshoot. The second one matters where
+# rates of hundreds and more bring the totals nearer.
+LENGTHS = (1e6, 1e8)
+# Shares of a correction that are tried in one pass.
+TRIED = (1, 0.5, 0.25, 0.1, 0.03, 0.01, 0.001)
+
+
+def fit_step(add: Callable[[Callable], np.ndarray], share: np.ndarray, total: float | None, bounds: tuple[float, float],
+             tolerance: float = 1e-4, most_passes: int = 60) -> tuple[np.ndarray, np.ndarray]:
+    """The step that brings expected domain totals as near to ``share`` of ``total`` as the bounds allow, and those totals.
+
+    The step is corrected pass by pass until it equals its length times the gap
+    it leaves, every domain is right to ``tolerance`` of all tokens, or
+    ``most_passes`` are over for this length. Each correction lowers a convex
+    function whose lowest point is that step. Of all steps seen, starting with
+    none, the one that leaves the smallest gap is returned.
     """
-    share = np.array(list(weights.values())) / sum(weights.values())
     size = len(share)
 
-    def totals(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Expected tokens per domain, and the products of memberships that say how rates change them."""
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums, products = np.zeros(size), np.zeros((size, size))
-            for batch in batches:
-                tokens, found = batch.column(0).to_numpy(zero_copy_only=False).astype(float), stacked(batch.column(1))
-                sums += (tokens * replay(found, steps, bounds)) @ found
-                products += (found * tokens[:, None]).T @ found
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * (size + 1))),
-                                              pa.array(np.append(sums, products.ravel()))], names=["place", "part"])
-        added = (members.select("n_tokens", "posteriors").mapInArrow(run, "place bigint, part double")
-                 .groupBy("place").agg(F.sum("part").alias("part")).orderBy("place").toPandas()["part"].to_numpy())
-        return (added[:size], added[size:].reshape(size, size)) if len(added) else (np.zeros(size), np.zeros((size, size)))
-
-    now, products = totals([])
-    if not now.sum():
-        return [], now
-    goal = share * (total if total is not None else now.sum() if bounds[0] < 1 else (now / np.maximum(share, 1e-9)).max())
-    # Moving all rates along a step changes totals by the products times the step. Their inverse makes steps equally
-    # long for rare and frequent domains; while no rate sits on its bound, one step meets the targets.
-    whiten = np.linalg.pinv(products, rcond=1e-6)
-    steps: list[np.ndarray] = []
-    left = np.inf
-    while len(steps) < most_steps:
-        gap = goal - now
-        if np.abs(gap).max() <= tolerance * goal.sum() or np.abs(gap).sum() >= 0.99 * left:
-            break
-        left = np.abs(gap).sum()
-        steps.append(whiten @ gap)
-        now, _ = totals(steps)
-    return steps, now
+    def look(steps: list[np.ndarray]) -> np.ndarray:
+        """For every step: the function's value without its simple part, the totals, and how they answer to a further step."""
+        def work(tokens: np.ndarray, posteriors: np.ndarray) -> np.ndarray:
+            found = []
+            for step in steps:
+                wish, rates = posteriors @ step, stepped(posteriors, step, bounds)
+                free = tokens * (rates == 1 + wish)
+                found += [[tokens @ (rates * wish - (rates - 1) ** 2 / 2)], (tokens * rates) @ posteriors,
+                          ((posteriors * free[:, None]).T @ posteriors).ravel()]
+            return np.concatenate(found)
+        return add(work).reshape(-1, 1 + size + size * size)
+
+    none = np.zeros(size)
+    plain = add(lambda tokens, posteriors: np.append(tokens @ posteriors, (posteriors * tokens[:, None]).T @ posteriors))
+    if not len(plain) or not plain[:size].sum():
+        return none, none
+    plain, products = plain[:size], plain[size:].reshape(size, size)
+    plain_length = 1 / np.linalg.eigvalsh(products)[-1]
+    goal = share * (total if total is not None else plain.sum() if bounds[0] < 1 else (plain / np.maximum(share, 1e-9)).max())
+    step, (state,) = none, look([none])
+    nearest = (np.inf, none, none)
+    for stiffness in (1 / (length * plain_length) for length in LENGTHS):
+        for _ in range(most_passes):
+            totals = state[1:1 + size]
+            gap = goal - totals
+            nearest = min(nearest, (float(gap @ gap), step, totals), key=lambda seen: seen[0])
+            if np.abs(gap).max() <= tolerance * goal.sum():
+                return step, totals
+            miss = gap - stiffness * step
+            if np.abs(miss).max() <= tolerance / 10 * goal.sum():
+                break
+            whole = np.linalg.solve(state[1 + size:].reshape(size, size) + stiffness * np.eye(size), miss)
+            tried = [step + part * whole for part in TRIED]
+            states = look(tried)
+            best = np.argmin([stiffness / 2 * (one @ one) - goal @ one + seen[0] for one, seen in zip(tried, states)])
+            step, state = tried[best], states[best]
+    return nearest[1:]
 
 
 def fit(docs: DataFrame, model: DomainClassifier, weights: dict[str, float], total_tokens: float | None = None,
@@ -191,8 +218,8 @@ def fit(docs: DataFrame, model: DomainClassifier, weights: dict[str, float], tot
         raise ValueError("weights must name the model's domains in their order")
     members = store(memberships(docs, model, ()), "memberships")
     bounds = (least_rate, most_rate)
-    steps, totals = fit_steps(members, weights, total_tokens, bounds)
-    mixture = Mixture(model, steps, bounds, {domain: weight / sum(weights.values()) for domain, weight in weights.items()},
+    step, totals = fit_step(adder(members), np.array(list(weights.values())) / sum(weights.values()), total_tokens, bounds)
+    mixture = Mixture(model, step, bounds, {domain: weight / sum(weights.values()) for domain, weight in weights.items()},
                       dict(zip(weights, (totals / totals.sum()).tolist())) if totals.sum() else {})
     for domain, (target, share) in mixture.missed().items():
         log.warning("%s has %.1f %% of the tokens, its target is %.1f %%", domain, 100 * share, 100 * target)

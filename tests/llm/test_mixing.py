@@ -27,6 +27,30 @@ def test_expected_tokens_meet_the_weights(docs, least):
     assert np.allclose(totals / totals.sum(), list(WEIGHTS.values()), atol=0.002)
 
 
+def nearest_totals(tokens, posteriors, goal, bounds) -> np.ndarray:
+    """Bounded least squares by very many plain gradient steps with momentum."""
+    length = 1 / np.linalg.eigvalsh((posteriors * tokens[:, None]).T @ posteriors)[-1]
+    rates = ahead = np.clip(np.ones(len(tokens)), *bounds)
+    for count in range(1, 15_000):
+        moved = np.clip(ahead + length * posteriors @ (goal - (tokens * ahead) @ posteriors), *bounds)
+        ahead, rates = moved + (count - 1) / (count + 2) * (moved - rates), moved
+    return (tokens * rates) @ posteriors
+
+
+@pytest.mark.parametrize("bounds", [(0, np.inf), (1, np.inf), (0, 4), (1, 4), (1, 1.5)])
+@pytest.mark.parametrize("spread", [[0.3, 0.1, 0.1, 0.05], [5, 5, 5, 5], [3, 1, 1, 0.3]])
+@pytest.mark.parametrize("share", [[0.4, 0.2, 0.2, 0.2], [0.05, 0.05, 0.05, 0.85]])
+def test_soft_memberships_come_as_near_as_brute_force(bounds, spread, share):
+    draw = np.random.default_rng(7)
+    posteriors, tokens, share = draw.dirichlet(spread, 1000), draw.integers(0, 2000, 1000).astype(float), np.array(share)
+    step, totals = mixing.fit_step(lambda work: work(tokens, posteriors), share, None, bounds)
+    plain = tokens @ posteriors
+    goal = share * (plain.sum() if bounds[0] < 1 else (plain / share).max())
+    gap, best = (np.linalg.norm(goal - found) / goal.sum() for found in (totals, nearest_totals(tokens, posteriors, goal, bounds)))
+    assert gap <= best + 3e-4 and gap <= np.linalg.norm(goal - plain) / goal.sum()
+    assert np.allclose(totals, (tokens * mixing.stepped(posteriors, step, bounds)) @ posteriors)
+
+
 def test_repeats_stay_within_their_bound(docs):
     model = mixing.train(docs, docs, list(WEIGHTS))
     found = mixing.rates(docs, mixing.fit(docs, model, WEIGHTS, least_rate=1.0, most_rate=3.0)).toPandas()
