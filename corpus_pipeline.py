@@ -31,12 +31,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     return simhash.group_heads(docs, shingle_words=3, max_bits=2)
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat documents so that tokens per language meet the target shares: each is used once to four times on average.
+def mix_languages(spark: SparkSession, docs: DataFrame, base_dir: str, most_rate: float = 4.0) -> DataFrame:
+    """Repeat documents so that tokens per language meet the target shares; each is used at least once.
 
-    Languages too rare to reach their share that way are logged with the share they get.
+    ``most_rate`` bounds how often a document is used on average, so that a few
+    documents of a rare language are not repeated without end. Languages that
+    miss their share for it are logged with the share they get; infinity lifts the bound.
     """
-    mixture = queries.language_mixture(spark, base_dir, docs, least_rate=1.0, most_rate=4.0)
+    mixture = queries.language_mixture(spark, base_dir, docs, least_rate=1.0, most_rate=most_rate)
     rated = mixing.rates(whole_rows(docs), mixture, ("row",))
     copies = mixing.copies("rate", "row")
     return rated.select("row", F.explode(F.sequence(F.lit(1), copies)).alias("copy")).select("row.*")
