@@ -16,7 +16,7 @@ from shoplens.llm import bpe, digest_index, mixing, ngram_model, page_cut, passa
 from shoplens.llm.corpus import read_table
 from shoplens.llm.piece_counts import count_pieces
 from shoplens.llm.recount import source_divergence
-from shoplens.llm.site_lines import drop_site_boilerplate
+from shoplens.llm.site_lines import drop_site_boilerplate, page_lines
 from shoplens.llm.term_counts import count_terms
 from shoplens.session import run_folder
 
@@ -98,8 +98,10 @@ def piece_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def site_line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without its source's boilerplate lines: ``doc_id, site, text, n_lines, n_dropped``."""
-    return drop_site_boilerplate(read_table(spark, base_dir, "documents"), "source")
+    """Every web page without the lines that most pages of its host share: ``page_id, site, text, n_lines, n_dropped``."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", F.try_parse_url("url", F.lit("HOST")).alias("host"),
+                                                        page_lines("html").alias("text"))
+    return drop_site_boilerplate(pages, "host", share=0.4, least_pages=2, key="page_id", margin=2.0)
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

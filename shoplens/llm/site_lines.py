@@ -1,7 +1,9 @@
 """Drop lines that too many pages of a site share.
 
 A line is boilerplate on a site if the pages that contain it are more than a
-given share of the site's pages. Lines are counted once a page, blank lines
+given share of the site's pages. On a small site a high share may be chance, so
+the share can be asked to hold with a margin of error: the lower end of the
+Wilson interval has to exceed it. Lines are counted once a page, blank lines
 never. Pages of one text count as one page, so that copies of an article do not
 make its own lines boilerplate. At most (lines on a page) / (share) different lines can exceed the share,
 so a site's boilerplate is a short list, whatever the site's size, and joins the
@@ -40,12 +42,31 @@ def mark(line: Column) -> Column:
     return F.md5(F.trim(line).cast("binary"))
 
 
+def surely_at_least(n: Column, pages: Column, margin: float) -> Column:
+    """Lower end of the Wilson interval of the share ``n / pages``, ``margin`` standard errors wide; the share itself for 0."""
+    share, spare = n / pages, margin * margin / pages
+    return (share + spare / 2 - margin * F.sqrt(share * (1 - share) / pages + spare / pages / 4)) / (1 + spare)
+
+
+# Tags that begin or end a line of a page, and what is never shown.
+BLOCK_TAGS = ("(?i)</?(address|article|aside|blockquote|body|br|button|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|head|header"
+              r"|hr|html|li|main|nav|ol|option|p|pre|section|select|table|tbody|td|tfoot|th|thead|title|tr|ul)\b[^>]*>")
+UNSEEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
+
+
+def page_lines(html: str) -> Column:
+    """The text of a page with one line per block, without markup and blank lines."""
+    text = F.regexp_replace(F.regexp_replace(F.coalesce(html, F.lit("")), UNSEEN, " "), r"\s+", " ")
+    text = F.regexp_replace(F.regexp_replace(text, BLOCK_TAGS, "\n"), "<[^>]*>", "")
+    return F.btrim(F.regexp_replace(text, r" *\n[ \n]*", "\n"), F.lit(" \n"))
+
+
 def drop_site_boilerplate(pages: DataFrame, site: str, share: float = 0.01, least_pages: int = 3,
-                          key: str = "doc_id") -> DataFrame:
+                          key: str = "doc_id", margin: float = 0.0) -> DataFrame:
     """One row per page: its key, ``site``, the ``text`` that is left, ``n_lines`` and ``n_dropped``.
 
     A line goes if it is on at least ``least_pages`` pages of different text of
-    the site and on more than ``share`` of them. A NULL text has one empty line; pages without a
+    the site and, with a ``margin`` of standard errors, on more than ``share`` of them. A NULL text has one empty line; pages without a
     site form one site with the empty name.
     """
     pages = pages.select(F.col(key), F.coalesce(site, F.lit("")).alias("site"), F.coalesce("text", F.lit("")).alias("text"))
@@ -57,7 +78,7 @@ def drop_site_boilerplate(pages: DataFrame, site: str, share: float = 0.01, leas
                    .groupBy("site", "line").agg(F.count("*").alias("n")).where((F.col("n") >= least_pages) | (F.col("line") == "")),
                    "site-lines")
     sizes = counts.where("line = ''").select("site", F.col("n").alias("pages"))
-    boilerplate = store(counts.where("line <> ''").join(sizes, "site").where(F.col("n") > share * F.col("pages"))
+    boilerplate = store(counts.where("line <> ''").join(sizes, "site").where(surely_at_least(F.col("n"), F.col("pages"), margin) > share)
                         .groupBy("site").agg(F.collect_list("line").alias("dropped")), "site-boilerplate")
     pages = pages.select(key, "site", split)
     rest = F.filter("lines", lambda line: ~F.array_contains(F.coalesce("dropped", F.array().cast("array<string>")), mark(line)))

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from shoplens.llm import page_cut, site_lines, transcripts
+from shoplens.llm import page_cut, queries, site_lines, transcripts
 
 WEIGHTS = np.array([0, 4.0, -4.0, 0, 0, 0, 0, 0, 0])
 # Made up for the test.
@@ -72,6 +72,22 @@ def test_copied_pages_keep_their_lines(spark):
     assert sorted(r.text for r in found.collect()) == sorted(f"story {i}\nend of {i}" for i, _, _ in rows)
 
 
+def test_boilerplate_of_small_and_large_hosts(spark, tmp_path):
+    """Made-up pages: a footer on all pages of a small and on 60 % of those of a large host, and a quote on three pages of each."""
+    page = lambda n, *blocks: "<body><script>x='<p>no</p>'</script><h1>Page <b>%d</b></h1>%s</body>" % (n, "".join(f"<p class=a>{b}</p>" for b in blocks))
+    rows = [(n, f"https://small.example/{n}", page(n, *["A quote"] * (n < 3), "Small &copy; footer")) for n in range(12)]
+    rows += [(n, f"http://large.example:80/{n}", page(n, *["A quote"] * (n < 103), *["Large footer"] * (n % 5 < 3))) for n in range(100, 700)]
+    rows += [(900, "https://one.example/", page(900, "Alone")), (901, None, None), (902, "no address", ""), (903, "http://[", "<p>Bad")]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(4).write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.site_line_dedup(spark, str(tmp_path))
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    texts = {row.page_id: (row.site, row.text, row.n_dropped) for row in found.collect()}
+    assert len(texts) == len(rows)
+    assert texts[1] == ("small.example", "Page 1\nA quote", 1) and texts[11] == ("small.example", "Page 11", 1)
+    assert texts[101] == ("large.example", "Page 101\nA quote", 1) and texts[104] == ("large.example", "Page 104", 0)
+    assert texts[900] == ("one.example", "Page 900\nAlone", 0) and texts[901] == ("", "", 0) and texts[903] == ("", "Bad", 0)
+
+
 def test_site_lines_run_without_python(spark, odd, empty):
     found = site_lines.drop_site_boilerplate(odd, "lang")
     assert found.count() == odd.count() and site_lines.drop_site_boilerplate(empty, "lang").count() == 0
