@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import bpe, digest_index, mixing, ngram_model, page_cut, passage_quality, rule_ledger, simhash, spelling
-from shoplens.llm.corpus import read_table
+from shoplens.llm.corpus import read_table, store
 from shoplens.llm.piece_counts import count_pieces
 from shoplens.llm.recount import source_divergence
 from shoplens.llm.site_lines import drop_site_boilerplate, page_lines
@@ -99,8 +99,9 @@ def piece_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def site_line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every web page without the lines that most pages of its host share: ``page_id, site, text, n_lines, n_dropped``."""
-    pages = read_table(spark, base_dir, "pages").select("page_id", F.try_parse_url("url", F.lit("HOST")).alias("host"),
-                                                        page_lines("html").alias("text"))
+    # The markup is removed once; both passes over the lines read the stored result.
+    pages = store(read_table(spark, base_dir, "pages").select("page_id", F.try_parse_url("url", F.lit("HOST")).alias("host"),
+                                                              page_lines("html").alias("text")), "page-lines")
     return drop_site_boilerplate(pages, "host", share=0.4, least_pages=2, key="page_id", margin=2.0)
 
 
