@@ -80,6 +80,35 @@ def sales_to_date(lines: DataFrame, day_calendar: DataFrame) -> DataFrame:
     return running.join(last_year, F.add_months("calendar_date", -12) == F.col("day_before"), "left").drop("day_before")
 
 
+def revenue_bridge(lines: DataFrame) -> DataFrame:
+    """What made revenue change from one year to the next: new, returned, lost, growing and shrinking customers.
+
+    A year is compared with the closest earlier year that has lines. Lines are
+    summed per customer and year first; each sum then counts once as this
+    year's revenue and once as the next year's starting point. Lines without a
+    customer form the driver ``unknown``.
+    """
+    yearly = (lines.groupBy("customer_key", F.year("order_date").alias("year")).agg(F.coalesce(F.sum(AMOUNT), F.lit(0)).alias("revenue"))
+              .withColumn("first_year", F.min("year").over(Window.partitionBy("customer_key"))))
+    in_order = Window.orderBy("year")
+    years = lines.select(F.year("order_date").alias("year")).distinct().select(
+        "year", F.lag("year").over(in_order).alias("previous"), F.lead("year").over(in_order).alias("following"))
+    none = F.lit(None).cast("decimal(29,4)")
+    amount = F.col("revenue").cast("decimal(29,4)")
+    this_year = F.when(F.col("previous").isNotNull(), F.struct("year", none.alias("before"), amount.alias("now")))
+    next_year = F.when(F.col("following").isNotNull(), F.struct(F.col("following").alias("year"), amount.alias("before"), none.alias("now")))
+    compared = (yearly.join(years, "year").select("customer_key", "first_year", F.explode(F.array_compact(F.array(this_year, next_year))).alias("e"))
+                .groupBy("customer_key", "first_year", "e.year").agg(F.max("e.before").alias("before"), F.max("e.now").alias("now")))
+    before, now = F.col("before"), F.col("now")
+    driver = (F.when(F.col("customer_key").isNull(), "unknown").when(now.isNull(), "lost")
+              .when(before.isNull(), F.when(F.col("first_year") == F.col("year"), "new").otherwise("returned"))
+              .when(now > before, "grown").when(now < before, "shrunk").otherwise("unchanged"))
+    sums = compared.groupBy("year", driver.alias("driver")).agg(
+        F.count("customer_key").alias("customers"), F.coalesce(F.sum("before"), F.lit(0)).cast("decimal(29,4)").alias("revenue_before"),
+        F.coalesce(F.sum("now"), F.lit(0)).cast("decimal(29,4)").alias("revenue"))
+    return sums.withColumn("change", (F.col("revenue") - F.col("revenue_before")).cast("decimal(30,4)"))
+
+
 def customer_cohort_retention(lines: DataFrame) -> DataFrame:
     """Share of each first-order-month cohort that orders in each later month.
 
@@ -147,3 +176,12 @@ SALES_TO_DATE_SQL = (
     "CAST(coalesce(t.y, 0) AS DECIMAL(38,4)) AS year_to_date, "
     "CASE WHEN p.day IS NOT NULL THEN CAST(coalesce(p.y, 0) AS DECIMAL(38,4)) END AS last_year_to_date "
     "FROM t LEFT JOIN t p ON p.day = CAST(t.day - INTERVAL 1 YEAR AS DATE)")
+REVENUE_BRIDGE_SQL = (
+    "WITH l AS (SELECT customer_key AS c, year(order_date) AS y, coalesce(sales_amount, 0) AS a FROM order_lines), "
+    "s AS (SELECT y, (SELECT max(y) FROM l WHERE l.y < k.y) AS p FROM (SELECT DISTINCT y FROM l) k), "
+    "t AS (SELECT s.y, s.p, l.c, sum(CASE WHEN l.y = s.p THEN a ELSE 0 END) AS b, sum(CASE WHEN l.y = s.y THEN a ELSE 0 END) AS n, "
+    "bool_or(l.y = s.p) AS had, bool_or(l.y = s.y) AS has, bool_or(l.y < s.p) AS older FROM s JOIN l ON l.y <= s.y WHERE s.p IS NOT NULL GROUP BY 1, 2, 3), "
+    "d AS (SELECT *, CASE WHEN c IS NULL THEN 'unknown' WHEN had AND NOT has THEN 'lost' WHEN has AND NOT had AND older THEN 'returned' "
+    "WHEN has AND NOT had THEN 'new' WHEN n > b THEN 'grown' WHEN n < b THEN 'shrunk' ELSE 'unchanged' END AS driver FROM t WHERE had OR has) "
+    "SELECT CAST(y AS INTEGER) AS year, driver, count(c) AS customers, CAST(sum(b) AS DECIMAL(29,4)) AS revenue_before, "
+    "CAST(sum(n) AS DECIMAL(29,4)) AS revenue, CAST(sum(n) - sum(b) AS DECIMAL(30,4)) AS change FROM d GROUP BY 1, 2")

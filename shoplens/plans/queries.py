@@ -482,6 +482,10 @@ def sales_to_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.sales_to_date(star.order_lines, star.day_calendar)
 
 
+def revenue_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.revenue_bridge(_lines(spark, base_dir))
+
+
 def customer_reactivation(spark: SparkSession, base_dir: str) -> DataFrame:
     return loyalty.customer_reactivation(_lines(spark, base_dir), gap_months=6)
 

@@ -35,6 +35,17 @@ def test_lapses_of_exactly_six_and_seven_months(spark):
     assert found == {(2020, 1): (0, 0, None), (2020, 7): (0, 0, None), (2020, 8): (1, 1, Decimal(25)), (2021, 3): (3, 1, Decimal(7))}
 
 
+def test_each_driver_of_a_change_between_years(spark):
+    day = lambda year: D(year, 5, 5)
+    # No lines in 2021, so 2022 is compared with 2020 and 2020 with 2019.
+    lines = order_lines(spark, [
+        (1, 1, day(2019), "a", "10"), (1, 1, day(2022), "b", "4"), (2, 1, day(2020), "c", "5"), (2, 1, day(2022), "d", "8"), (3, 1, day(2020), "e", "9"),
+        (4, 1, day(2022), "f", None), (5, 1, day(2020), "g", "3"), (5, 1, day(2022), "h", "3"), (None, 1, day(2022), "i", "7")])
+    found = {(r.year, r.driver): (r.customers, int(r.revenue_before), int(r.revenue), int(r.change)) for r in trends.revenue_bridge(lines).collect()}
+    assert found == {(2020, "lost"): (1, 10, 0, -10), (2020, "new"): (3, 0, 17, 17), (2022, "returned"): (1, 0, 4, 4), (2022, "grown"): (1, 5, 8, 3),
+                     (2022, "lost"): (1, 9, 0, -9), (2022, "new"): (1, 0, 0, 0), (2022, "unchanged"): (1, 3, 3, 0), (2022, "unknown"): (0, 0, 7, 7)}
+
+
 def test_first_day_counts_all_its_orders_and_lines_without_product(spark):
     lines = order_lines(spark, [
         (1, 10, D(2020, 1, 1), "a", "1"), (1, 20, D(2020, 1, 1), "b", "1"), (1, 30, D(2020, 1, 2), "c", "1"),
