@@ -17,7 +17,7 @@ from shoplens.operators.base import AMOUNT, per_product, with_products
 MONEY_SUM = "decimal(29,4)"
 
 
-def month_no(day: str) -> Column:
+def month_no(day: str | Column) -> Column:
     """Months since year 0, so that neighbouring months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1
 

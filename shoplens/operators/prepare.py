@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import OTHERS, repaired
+from shoplens.functions.columns import OTHERS, is_missing, repaired
 from shoplens.operators.quality import flag_lines
 from shoplens.sources.schemas import (
     ALL_LINE_COLUMNS,
@@ -27,6 +27,27 @@ def repair_catalog(catalog: DataFrame, value: str = OTHERS) -> DataFrame:
                             for c in catalog.columns])
 
 
+def repair_shoppers(shoppers: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per customer with one spelling per city and gender and the true first purchase date.
+
+    Trailing blanks go, missing values become ``Others``, and every spelling of
+    a city that differs only in case becomes the one that most customers have
+    (ties: the first by code point). The first purchase is the earlier of the
+    recorded date and the first order line. Repairing twice is a no-op.
+    """
+    gender, city = (F.when(is_missing(c), F.lit(OTHERS)).otherwise(F.rtrim(c)) for c in ("gender", "city"))
+    code = F.lower(gender)
+    gender = F.when(code.isin("f", "female"), F.lit("Female")).when(code.isin("m", "male"), F.lit("Male")).otherwise(gender)
+    people = shoppers.select("customer_key", "first_name", "last_name", "full_name", gender.alias("gender"), city.alias("written"),
+                             F.lower(city).alias("lower_city"), "first_purchase_date").distinct()
+    spellings = people.groupBy("lower_city", "written").agg(F.count("*").alias("n")).groupBy("lower_city").agg(
+        F.min(F.struct(-F.col("n"), "written"))["written"].alias("city"))
+    ordered = lines.groupBy("customer_key").agg(F.min("order_date").alias("first_ordered"))
+    return people.join(spellings, "lower_city").join(ordered, "customer_key", "left").select(
+        "customer_key", "first_name", "last_name", "full_name", "gender", "city",
+        F.least("first_purchase_date", "first_ordered").alias("first_purchase_date"))
+
+
 def shopper_attributes(shoppers: DataFrame) -> DataFrame:
     """One row per customer key with the attributes carried onto sales lines.
 
@@ -96,6 +117,16 @@ SHOPPER_ATTRIBUTES_CTE = ("shopper_attrs AS (SELECT DISTINCT customer_key, full_
 REPAIR_CATALOG_SQL = (f"WITH {REPAIRED_CATALOG_CTE} SELECT product_key, item_code, product_name, sub_category, "
                       "category, model_name, status FROM repaired_catalog")
 
+REPAIR_SHOPPERS_SQL = (
+    "WITH p AS (SELECT DISTINCT customer_key, first_name, last_name, full_name, CASE WHEN gender IS NULL OR lower(rtrim(gender)) = 'null' "
+    "THEN 'Others' WHEN lower(rtrim(gender)) IN ('f', 'female') THEN 'Female' WHEN lower(rtrim(gender)) IN ('m', 'male') THEN 'Male' "
+    "ELSE rtrim(gender) END AS gender, CASE WHEN city IS NULL OR lower(rtrim(city)) = 'null' THEN 'Others' ELSE rtrim(city) END AS written, "
+    "first_purchase_date FROM shoppers), n AS (SELECT written, count(*) AS n FROM p GROUP BY 1), "
+    "s AS (SELECT lower(written) AS low, first(written ORDER BY n DESC, written) AS city FROM n GROUP BY 1), "
+    "o AS (SELECT customer_key, min(order_date) AS first_ordered FROM order_lines GROUP BY 1) "
+    "SELECT p.customer_key, first_name, last_name, full_name, gender, city, least(first_purchase_date, first_ordered) AS first_purchase_date "
+    "FROM p JOIN s ON lower(written) = low LEFT JOIN o ON p.customer_key = o.customer_key")
+
 BUILD_SALES_LINES_SQL = (
     f"WITH {REPAIRED_CATALOG_CTE}, {SHOPPER_ATTRIBUTES_CTE} "
     "SELECT l.product_key, l.order_date, l.due_date, l.ship_date, l.customer_key, l.order_number, "

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import pct_of
+from shoplens.functions.columns import pct_of, ratio, utc_date
 from shoplens.operators.base import AMOUNT
+from shoplens.operators.planning import month_no, of_month_no
 
 
 def month_over_month(lines: DataFrame) -> DataFrame:
@@ -18,6 +19,24 @@ def month_over_month(lines: DataFrame) -> DataFrame:
                       (F.col("revenue") - previous).cast("decimal(30,4)").alias("difference"))
 
 
+def revenue_as_reported(lines: DataFrame) -> DataFrame:
+    """Each month's revenue as known at the end of that month and of every month after it, by arrival time in UTC.
+
+    ``completeness`` is the share of the revenue known by the latest arrival in
+    the table. Lines that arrived before their month count from its end on.
+    """
+    per = (lines.groupBy(month_no("order_date").alias("month_no"), month_no(utc_date("loaded_at")).alias("arrived"))
+           .agg(F.sum(AMOUNT).alias("revenue")))
+    # From here on there is at most one row per pair of months.
+    latest = F.max("arrived").over(Window.partitionBy())
+    grid = F.sequence(F.lit(0), F.greatest(F.col("latest") - F.col("month_no"), F.lit(0)))
+    known = F.when(F.col("arrived") <= F.col("month_no") + F.col("months_after"), F.col("revenue"))
+    months = (per.withColumn("latest", latest).withColumn("months_after", F.explode(grid)).groupBy("month_no", "months_after")
+              .agg(F.coalesce(F.sum(known), F.lit(0)).cast("decimal(29,4)").alias("revenue")))
+    final = F.max_by("revenue", "months_after").over(Window.partitionBy("month_no"))
+    return months.select(*of_month_no(), F.col("months_after"), "revenue", ratio(F.col("revenue"), final).alias("completeness"))
+
+
 def year_over_year(lines: DataFrame) -> DataFrame:
     """Yearly revenue and its change from the previous year that had sales."""
     per = lines.groupBy(F.year("order_date").alias("year")).agg(F.sum(AMOUNT).alias("revenue"))
@@ -137,6 +156,12 @@ MONTH_OVER_MONTH_SQL = (
     "SELECT CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, CAST(r AS DECIMAL(29,4)) AS revenue, "
     "CAST(r - lag(r) OVER (ORDER BY y, m) AS DECIMAL(30,4)) AS difference FROM (SELECT year(order_date) AS y, "
     "month(order_date) AS m, sum(sales_amount) AS r FROM order_lines GROUP BY 1, 2)")
+REVENUE_AS_REPORTED_SQL = (
+    "WITH l AS (SELECT year(order_date) * 12 + month(order_date) - 1 AS m, year(loaded_at) * 12 + month(loaded_at) - 1 AS a, sales_amount "
+    "FROM order_lines), g AS (SELECT m, unnest(range(greatest((SELECT max(a) FROM l) - m, 0) + 1)) AS k FROM (SELECT DISTINCT m FROM l)), "
+    "r AS (SELECT g.m, k, CAST(coalesce(sum(sales_amount), 0) AS DECIMAL(29,4)) AS revenue FROM g LEFT JOIN l ON l.m = g.m AND a <= g.m + k "
+    "GROUP BY 1, 2) SELECT CAST(m // 12 AS INTEGER) AS year, CAST(m % 12 + 1 AS INTEGER) AS month, CAST(k AS INTEGER) AS months_after, revenue, "
+    "CAST(revenue AS DOUBLE) / nullif(CAST(arg_max(revenue, k) OVER (PARTITION BY m) AS DOUBLE), 0) AS completeness FROM r")
 YEAR_OVER_YEAR_SQL = (
     "SELECT CAST(y AS INTEGER) AS year, CAST(r AS DECIMAL(29,4)) AS revenue, "
     "CAST(r - lag(r) OVER (ORDER BY y) AS DECIMAL(30,4)) AS difference FROM (SELECT year(order_date) AS y, "

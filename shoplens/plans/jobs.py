@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import any_true
 from shoplens.operators import budget as budget_ops
 from shoplens.operators import customers, fulfilment, kpis, products, rfm, trends
-from shoplens.operators.prepare import build_sales, collapse_resent_lines, label_order_lines, repair_catalog
+from shoplens.operators.prepare import build_sales, collapse_resent_lines, label_order_lines, repair_catalog, repair_shoppers
+from shoplens.operators.publish import published_sales
 from shoplens.operators.quality import (
     checked_columns,
     dependency_violations,
@@ -106,6 +107,16 @@ def prepare_sales_table(star: Star, output: str) -> DataFrame:
     return sales
 
 
+def repair_shopper_table(star: Star, output: str) -> DataFrame:
+    """Store the repaired shoppers as a new table, ``shoppers_repaired``."""
+    return write_table(repair_shoppers(star.shoppers, star.order_lines), f"{output}/shoppers_repaired")
+
+
+def publish_sales_table(star: Star, output: str, secret: str, min_customers: int = 10) -> DataFrame:
+    """Store the sales table for the public, ``published_sales``; ``output`` should not be where the sales table lies."""
+    return write_table(published_sales(star.order_lines, star.shoppers, star.catalog, secret, min_customers), f"{output}/published_sales")
+
+
 def rfm_segmentation(star: Star, output: str, as_of: dt.date) -> DataFrame:
     """Store the sales table, then a copy of it with each line's RFM segment.
 

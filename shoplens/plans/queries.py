@@ -9,11 +9,13 @@ shared folder (``spark.checkpoint.dir``). RFM queries score as of
 from __future__ import annotations
 
 import datetime as dt
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import approx, baskets, customers, fulfilment, kpis, loyalty, planning, prepare, products, quality, rfm, trends
+from shoplens.operators import approx, baskets, campaigns, customers, fulfilment, kpis, loyalty, planning, prepare, products, quality, rfm, trends
 from shoplens.operators import budget as budget_ops
 from shoplens.operators import slicer
 from shoplens.plans import jobs
@@ -59,6 +61,16 @@ def prepare_sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.prepare_sales_table(_star(spark, base_dir), run_folder(spark, "prepare_sales_table"))
 
 
+def repair_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.repair_shopper_table(_star(spark, base_dir), run_folder(spark, "repair_shoppers"))
+
+
+def publish_sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The public sales table, coded with the secret in ``PUBLISH_SECRET``; without one, codes are new in every run."""
+    secret = os.environ.get("PUBLISH_SECRET") or secrets.token_hex(32)
+    return jobs.publish_sales_table(_star(spark, base_dir), run_folder(spark, "publish_sales_table"), secret)
+
+
 def rfm_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.rfm_segmentation(_star(spark, base_dir), run_folder(spark, "rfm_segmentation"), AS_OF)
 
@@ -446,6 +458,10 @@ def month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.month_over_month(_lines(spark, base_dir))
 
 
+def revenue_as_reported(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.revenue_as_reported(_lines(spark, base_dir))
+
+
 def year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.year_over_year(_lines(spark, base_dir))
 
@@ -516,6 +532,22 @@ def revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return planning.revenue_forecast(star.order_lines, star.monthly_budget, dt.date(2022, 7, 1))
 
 
+# Campaigns ------------------------------------------------------------------------------
+
+def premium_upgrade_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return campaigns.premium_upgrade_targets(_lines(spark, base_dir), AS_OF)
+
+
+def phase_out_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = _star(spark, base_dir)
+    return campaigns.phase_out_impact(star.order_lines, star.catalog)
+
+
+def next_purchase_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = _star(spark, base_dir)
+    return campaigns.next_purchase_paths(star.order_lines, star.catalog)
+
+
 # Streams ----------------------------------------------------------------------------
 
 def _order_line_files(base_dir: str) -> str:
