@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +34,29 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fon
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT_TAGS = frozenset(("article", "main"))
 OTHER_TAGS = frozenset("nav footer aside form menu dialog".split())
-# Words in a class or id that say what an element holds.
+# What the last telling word of a class or id says about an element: that it holds content or something else.
 CONTENT_NAMES = frozenset("article content post entry story main body text".split())
 OTHER_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    disclaimer footer login menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion
-    related reply replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+    discussion disclaimer disqus footer login menu modal nav navbar navigation newsletter notice notices pagination popular popup
+    promo promotion recommended related replies reply respond responses search share sharing sidebar signup social sponsor
+    sponsored subscribe toolbar trending widget""".split())
 # The same outside of content; inside it they hold a heading.
 TOP_NAMES = frozenset("header masthead topbar".split())
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
-WORD = re.compile(r"[a-z]+")
-FEATURES = 9
+# Words for the form of an element, which leave it to the other words what it holds.
+FORM_NAMES = frozenset("""area bar block body box button buttons container content form group icons inner item items links list
+    main outer panel row section slot text thread unit wrap wrapper""".split())
+# A name that starts so tells the state of an element (``has-sidebar``), not what it holds.
+STATE_NAMES = frozenset("has is no not with without".split())
+# How far a word that only qualifies another (``ad-free``, ``share-price``) counts.
+HINT = 0.4
+NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+))""", re.I)
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+RIGHTS = re.compile(r"[©®]|\(c\) |copyright\b|.{0,200}\ball rights reserved\W*\Z", re.I)
+# What the classifier weighs of a block, with the weights that it starts from: a constant, signs of content and of
+# something else around it, content elsewhere on the page only, length, share of linked text, an end of sentence, list
+# item, heading, and a notice of rights.
+PRIOR = np.array([-0.5, 4, -5, -3, 1, -3, 1, 0, 0.5, -4])
+AROUND = slice(1, 4)
 
 
 class Block:
@@ -51,21 +64,35 @@ class Block:
 
     __slots__ = ("text", "linked", "part", "parent", "depth", "tag")
 
-    def __init__(self, text: str, linked: int, part: int, parent: int, depth: int, tag: str):
+    def __init__(self, text: str, linked: int, part: float, parent: int, depth: int, tag: str):
         self.text, self.linked, self.part, self.parent, self.depth, self.tag = text, linked, part, parent, depth, tag
 
 
-def role_of(tag: str, attributes: str, part: int) -> int:
-    """Whether an element holds content (1), something else (-1) or does not say (what surrounds it: ``part``)."""
-    if tag in OTHER_TAGS or tag == "header" and part != 1:
+def named(attributes: str, in_content: bool) -> float:
+    """What the names of an element say of it, from -1 (something else) to 1 (content); 0 if nothing or if they disagree."""
+    votes = []
+    for name in " ".join("".join(found) for found in NAMES.findall(attributes)).split():
+        words = [word.lower() for word in WORD.findall(name)]
+        if not words or words[0] in STATE_NAMES:
+            continue
+        words = [word for word in words if word not in FORM_NAMES] or words
+        signs = [(word in CONTENT_NAMES) - (word in OTHER_NAMES or not in_content and word in TOP_NAMES) for word in words]
+        vote = signs[-1] or HINT * (min(signs) or max(signs))
+        if vote:
+            votes.append(vote)
+    return sum(votes) / len(votes) if votes else 0
+
+
+def part_of(tag: str, attributes: str, part: float) -> float:
+    """How far an element is marked as content (1) or something else (-1), given the same of what surrounds it."""
+    if tag in OTHER_TAGS or tag == "header" and part <= 0:
         return -1
-    names = {word for found in NAMES.findall(attributes) for word in WORD.findall(found.lower())} if attributes else ()
-    if names and tag not in ("html", "body", *CONTENT_TAGS):
-        if not OTHER_NAMES.isdisjoint(names) or part != 1 and not TOP_NAMES.isdisjoint(names):
-            return -1
-        if part != -1 and not CONTENT_NAMES.isdisjoint(names):
-            return 1
-    return 1 if tag in CONTENT_TAGS else part
+    name = named(attributes, part > 0) if attributes and tag not in ("html", "body") else 0
+    if tag in CONTENT_TAGS and (part > -1 or tag == "main"):
+        return 1 + min(name, 0)
+    if name < 0:
+        return part * (1 + name) + name
+    return max(part, name) if part >= 0 else part + name * (1 + part)
 
 
 def blocks(page: str) -> list[Block]:
@@ -74,6 +101,7 @@ def blocks(page: str) -> list[Block]:
     pieces: list[str] = []
     stack = [("", 0, 0)]  # open elements: tag, part, number
     linked = in_link = number = at = 0
+    opened: Counter[str] = Counter()  # open elements by tag
     endless = set()  # unread elements without an end tag in the rest of the page
 
     def close_block() -> None:
@@ -111,25 +139,33 @@ def blocks(page: str) -> list[Block]:
             continue
         close_block()
         if match[2]:
-            if any(open_tag == tag for open_tag, _, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            while opened[tag]:
+                closed = stack.pop()[0]
+                opened[closed] -= 1
+                if closed == tag:
+                    break
         elif tag not in EMPTY:
             if stack[-1][0] == "p" or stack[-1][0] == tag == "li":
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
             number += 1
-            stack.append((tag, role_of(tag, match[4], stack[-1][1]), number))
+            opened[tag] += 1
+            stack.append((tag, part_of(tag, match[4], stack[-1][1]), number))
     pieces.append(page[at:])
     close_block()
     return found
 
 
+def is_heading(block: Block) -> bool:
+    return block.tag[:1] == "h" and block.tag[1:].isdigit()
+
+
 def describe(page: list[Block]) -> np.ndarray:
-    """One row of features per block: what its surroundings say, then what its text looks like."""
-    return np.array([(1, block.part == 1, block.part == -1, np.log1p(len(block.text)) / 5,
+    """One row per block of what ``PRIOR`` lists."""
+    marked = any(block.part == 1 for block in page)
+    return np.array([(1, max(block.part, 0), max(-block.part, 0), marked and block.part <= 0, np.log1p(len(block.text)) / 5,
                       min(1, block.linked / len(block.text)), block.text[-1] in ".!?:;\"'", block.tag == "li",
-                      block.tag[:1] == "h" and block.tag[1:].isdigit(), block.text[0] in "©®")
-                     for block in page], dtype=np.float64).reshape(-1, FEATURES)
+                      is_heading(block), bool(RIGHTS.match(block.text)))
+                     for block in page], dtype=np.float64).reshape(-1, len(PRIOR))
 
 
 def train(pages: DataFrame, sample: int = 1000) -> np.ndarray:
@@ -137,8 +173,8 @@ def train(pages: DataFrame, sample: int = 1000) -> np.ndarray:
 
     Blocks inside elements that say what they hold are the examples. Each counts
     twice, once with those surroundings hidden, so that the classifier also
-    judges blocks on pages without such elements. Without examples only the
-    surroundings count.
+    judges blocks on pages without such elements. What the examples do not tell
+    stays as in ``PRIOR``.
     """
     chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample).distinct()
 
@@ -148,21 +184,21 @@ def train(pages: DataFrame, sample: int = 1000) -> np.ndarray:
     picked = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id")
     found = (map_texts(picked, "rows binary", make, ("page_id",), "html").groupBy("page_id").agg(F.min("rows").alias("rows"))
              .orderBy("page_id").toPandas()["rows"])
-    rows = np.frombuffer(b"".join(found), dtype="<f4").astype(np.float64).reshape(-1, FEATURES)
+    rows = np.frombuffer(b"".join(found), dtype="<f4").astype(np.float64).reshape(-1, len(PRIOR))
     labels = rows[:, 1] - rows[:, 2]
-    rows, labels = rows[labels != 0], (labels[labels != 0] > 0).astype(float)
-    weights = np.array([0, 4.0, -4.0, 0, 0, 0, 0, 0, 0])
+    rows, labels = rows[abs(labels) == 1], (labels[abs(labels) == 1] > 0).astype(float)
+    weights = PRIOR
     if not len(rows):
         return weights
     hidden = rows.copy()
-    hidden[:, 1:3] = 0
+    hidden[:, AROUND] = 0
     rows, labels = np.vstack([rows, hidden]), np.tile(labels, 2)
     weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9)) / len(labels)
-    for _ in range(30):  # Newton steps with a pull toward the weights above
+    for _ in range(30):  # Newton steps with a pull toward the first weights
         odds = 1 / (1 + np.exp(-rows @ weights))
-        slope = rows.T @ (weight * (odds - labels)) + 1e-3 * (weights - [0, 4, -4, 0, 0, 0, 0, 0, 0])
+        slope = rows.T @ (weight * (odds - labels)) + 1e-3 * (weights - PRIOR)
         weights = weights - np.linalg.solve((rows * (weight * odds * (1 - odds))[:, None]).T @ rows
-                                            + 1e-3 * np.eye(FEATURES), slope)
+                                            + 1e-3 * np.eye(len(PRIOR)), slope)
     return weights
 
 
@@ -171,47 +207,74 @@ def content_side(costs: list[float], edges: list[tuple[int, int, float]]) -> lis
 
     ``costs[i]`` is what calling block ``i`` boilerplate costs more than calling
     it content (its net terminal capacity); an edge costs its weight if its ends
-    differ. Flow goes along shortest augmenting paths.
+    differ. Every pass finds the distance of all nodes from the content
+    terminal and then fills all paths that lead away from it, so long pages
+    take a few passes, not one for every path.
     """
-    spare = costs.copy()
-    near: list[dict[int, float]] = [{} for _ in costs]
+    spare, tiny = costs.copy(), 1e-9
+    arcs: list[list[int]] = [[] for _ in costs]
+    ends, room = [], []  # arc n and its reverse, n ^ 1
     for a, b, weight in edges:
-        near[a][b] = near[a].get(b, 0) + weight
-        near[b][a] = near[b].get(a, 0) + weight
+        arcs[a].append(len(ends))
+        arcs[b].append(len(ends) + 1)
+        ends += (b, a)
+        room += (weight, weight)
     while True:
-        came = {node: node for node, left in enumerate(spare) if left > 1e-9}
-        queue, end = deque(came), -1
-        while queue and end < 0:
-            node = queue.popleft()
-            for other, capacity in near[node].items():
-                if capacity > 1e-9 and other not in came:
-                    came[other] = node
-                    if spare[other] < -1e-9:
-                        end = other
-                        break
-                    queue.append(other)
-        if end < 0:
-            return [node in came for node in range(len(costs))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(spare[path[-1]], -spare[end], *(near[b][a] for a, b in zip(path, path[1:])))
-        spare[path[-1]] -= flow
-        spare[end] += flow
-        for a, b in zip(path, path[1:]):
-            near[b][a] -= flow
-            near[a][b] += flow
-
-
-def main_text(page: str, weights: np.ndarray, smoothness: float = 0.5) -> str:
-    """The page's content blocks, joined by line feeds."""
+        distance = [-1] * len(costs)
+        sources = front = [node for node, left in enumerate(spare) if left > tiny]
+        for node in front:
+            distance[node] = 0
+        open_end = False
+        while front:
+            reached = []
+            for node in front:
+                for arc in arcs[node]:
+                    other = ends[arc]
+                    if room[arc] > tiny and distance[other] < 0:
+                        distance[other] = distance[node] + 1
+                        open_end = open_end or spare[other] < -tiny
+                        reached.append(other)
+            front = reached
+        if not open_end:
+            return [far >= 0 for far in distance]
+        tried = [0] * len(costs)
+        for source in sources:
+            path: list[int] = []
+            node = source
+            while spare[source] > tiny:
+                if spare[node] < -tiny:
+                    flow = min(spare[source], -spare[node], *(room[arc] for arc in path))
+                    spare[source] -= flow
+                    spare[node] += flow
+                    for arc in path:
+                        room[arc] -= flow
+                        room[arc ^ 1] += flow
+                    path, node = [], source
+                elif tried[node] < len(arcs[node]):
+                    arc = arcs[node][tried[node]]
+                    if room[arc] > tiny and distance[ends[arc]] == distance[node] + 1:
+                        path.append(arc)
+                        node = ends[arc]
+                    else:
+                        tried[node] += 1
+                elif path:
+                    node = ends[path.pop() ^ 1]
+                    tried[node] += 1
+                else:
+                    break
+
+
+def main_text(page: str, weights: np.ndarray, smoothness: float = 0.5, heading: float = 3.0) -> str:
+    """The page's content blocks, joined by line feeds. A heading is tied to the block after it by ``heading``."""
     found = blocks(page)
     if not found:
         return ""
     edges, last = [], {}
     for i, block in enumerate(found):
         if i:
-            edges.append((i - 1, i, smoothness / (1 + abs(block.depth - found[i - 1].depth) + (block.parent != found[i - 1].parent))))
+            before = found[i - 1]
+            near = smoothness / (1 + abs(block.depth - before.depth) + (block.parent != before.parent))
+            edges.append((i - 1, i, near + heading * is_heading(before)))
         if last.get(block.parent, i - 1) != i - 1:
             edges.append((last[block.parent], i, smoothness / 2))
         last[block.parent] = i

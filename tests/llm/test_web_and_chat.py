@@ -3,14 +3,14 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 
 import duckdb
-import numpy as np
 import pytest
 
 from shoplens.llm import page_cut, queries, site_lines, transcripts
 
-WEIGHTS = np.array([0, 4.0, -4.0, 0, 0, 0, 0, 0, 0])
+WEIGHTS = page_cut.PRIOR
 # Made up for the test.
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header><h1>My site</h1></header>
 <nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies.</div>
@@ -30,6 +30,35 @@ def test_main_text_of_a_page():
     assert page_cut.main_text("", WEIGHTS) == page_cut.main_text("<nav>x</nav>", WEIGHTS) == ""
 
 
+SENTENCE = "The quick brown fox jumps over the lazy dog and then sleeps under the old tree."
+# Made-up pages whose article is T and the sentence, with parts that only their names or their text give away.
+P = f"<p>{SENTENCE}</p>"
+PAGES = {
+    "qualified names": f'<nav><a href="/">Home</a></nav><div class="ad-free-story"><h1>T</h1>{P}</div><footer>x</footer>',
+    "name of the only article": f'<div class="ad-free"><h1>T</h1>{P}</div>',
+    "names of paragraphs": f'<article><h1>T</h1>{P.replace("<p", "<p class=share-price")}</article>',
+    "comments after it": f'<article><h1>T</h1>{P}</article><div id="responses"><p>I liked it.</p></div><div id="disqus_thread">{P}</div>',
+    "comments inside": f'<div class="post"><h1>T</h1>{P}<div id="responses">{P}</div></div>',
+    "comments as articles": f'<main><article class="post"><h1>T</h1>{P}</article><section id="comments"><article>{P}</article></section></main>',
+    "plain parts": f'<article><h1>T</h1>{P}</article><div><h3>Popular</h3><div><a href="a">Ten tips</a></div></div><div>Copyright 2024 Us</div>',
+    "nothing but plain parts": f'<div><a href="a">Home</a></div><div><h1>T</h1>{P}</div><div>Popular</div><div><a href="a">Ten tips</a></div><div>© Us</div>',
+    "title outside": f'<h1>T</h1><div class="entry-content has-sidebar">{P}</div><div class="share-buttons">Share</div>',
+}
+
+
+@pytest.mark.parametrize("page", PAGES)
+def test_names_and_text_decide_together(page):
+    assert page_cut.main_text(PAGES[page], WEIGHTS) == f"T\n{SENTENCE}"
+
+
+def test_pages_of_very_many_blocks():
+    pages = [(P + '<div><a href="a">Some link</a></div><div>Word word</div>') * 33_000, "<div>x</b></p>" * 100_000]
+    start = time.process_time()
+    texts = [page_cut.main_text(page, WEIGHTS) for page in pages]
+    assert texts[0].count(SENTENCE) == 33_000
+    assert time.process_time() - start < 60
+
+
 def test_cut_is_the_cheapest_labelling():
     draw = random.Random(1)
     for _ in range(200):
