@@ -48,7 +48,7 @@ FORM_NAMES = frozenset("""area bar block body box button buttons container conte
 # A name that starts so tells the state of an element (``has-sidebar``), not what it holds.
 STATE_NAMES = frozenset("has is no not with without".split())
 # How far a word that only qualifies another (``ad-free``, ``share-price``) counts.
-HINT = 0.4
+HINT = 0.25
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 RIGHTS = re.compile(r"[©®]|\(c\) |copyright\b|.{0,200}\ball rights reserved\W*\Z", re.I)
