@@ -48,14 +48,14 @@ FORM_NAMES = frozenset("""area bar block body box button buttons container conte
 # A name that starts so tells the state of an element (``has-sidebar``), not what it holds.
 STATE_NAMES = frozenset("has is no not with without".split())
 # How far a word that only qualifies another (``ad-free``, ``share-price``) counts.
-HINT = 0.25
+HINT = 0.2
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 RIGHTS = re.compile(r"[©®]|\(c\) |copyright\b|.{0,200}\ball rights reserved\W*\Z", re.I)
 # What the classifier weighs of a block, with the weights that it starts from: a constant, signs of content and of
 # something else around it, content elsewhere on the page only, length, share of linked text, an end of sentence, list
 # item, heading, and a notice of rights.
-PRIOR = np.array([-0.5, 4, -5, -3, 1, -3, 1, 0, 0.5, -4])
+PRIOR = np.array([-0.5, 4, -5, -3, 1, -3, 1, 0, 1.5, -4])
 AROUND = slice(1, 4)
 
 
