@@ -27,7 +27,9 @@ from shoplens.llm.corpus import map_texts
 
 # How a byte-level tokenizer cuts text before merging.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Chunks whose ids a worker remembers, and the longest of them: text without spaces is one long chunk that never repeats.
 REMEMBERED = 200_000
+LONGEST = 48
 
 
 def byte_letters() -> dict[str, int]:
@@ -166,8 +168,15 @@ class Encoder:
         if len(self.pairs) > REMEMBERED:
             self.pairs.clear()
         if self.wide_gap(text):
-            return b"".join(map(self.encode_again, self.split(text)))
-        start, *chunks = text.split(" ")
+            chunks = self.split(text)
+            if len(max(chunks, key=len, default="")) > LONGEST:
+                return b"".join(self.encode_again(chunk) if len(chunk) <= LONGEST else self.encode_chunk(chunk) for chunk in chunks)
+            return b"".join(map(self.encode_again, chunks))
+        chunks = text.split(" ")
+        if len(max(chunks, key=len)) > LONGEST:
+            return b"".join((self.encode_again if len(chunk) <= LONGEST else self.encode_chunk)(" " * (i > 0) + chunk)
+                            for i, chunk in enumerate(chunks))
+        start, *chunks = chunks
         return self.encode_again(start) + b"".join(map(self.encode_spaced, chunks))
 
     def encode(self, text: str) -> bytes:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,21 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
+# Texts held as Python objects at a time: so many, and so many bytes unless a single text has more.
+ROWS_AT_ONCE = 512
+BYTES_AT_ONCE = 16 << 20
+
+
+def portions(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and number of rows of the portions in which rows of these sizes are worked on."""
+    ends, start = np.cumsum(sizes, dtype=np.int64), 0
+    while start < len(ends):
+        room = (ends[start - 1] if start else 0) + BYTES_AT_ONCE
+        rows = max(1, min(int(np.searchsorted(ends, room, side="right")) - start, ROWS_AT_ONCE))
+        yield start, rows
+        start += rows
+
+
 def map_texts(docs: DataFrame, schema: str, make: Callable[[], Callable[[list[bytes]], list[pa.Array]]],
               keys: Iterable[str] = ("doc_id",), text: str = "text") -> DataFrame:
     """Append columns computed from whole texts to the ``keys`` columns.
@@ -52,8 +69,8 @@ def map_texts(docs: DataFrame, schema: str, make: Callable[[], Callable[[list[by
         work = None
         for batch in batches:
             work = work or make()
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for start, rows in portions(pc.binary_length(batch.column(len(keys))).fill_null(0).to_numpy(zero_copy_only=False)):
+                part = batch.slice(start, rows)
                 made = work(utf8(part.column(len(keys))))
                 yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(len(keys))), *made],
                                                  names=[*keys, *names])
@@ -74,5 +91,3 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-# Texts held as Python objects at a time; long texts stay a bounded share of a worker's memory.
-ROWS_AT_ONCE = 512

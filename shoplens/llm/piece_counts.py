@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from shoplens.llm.bpe import read_spec, spelled_vocabulary
 from shoplens.llm.corpus import map_texts
 
+# Words whose counts a worker remembers, and the longest of them in bytes: text without spaces is one long word that never repeats.
 REMEMBERED = 500_000
+LONGEST = 48
 
 
 class PieceCounter:
@@ -79,10 +81,13 @@ class PieceCounter:
         return total
 
     def count_all(self, words: list[bytes]) -> int:
-        memory = self.memory
+        memory, total = self.memory, 0
+        if len(max(words, key=len, default=b"")) > LONGEST:
+            total = sum(self.count(word) for word in words if len(word) > LONGEST)
+            words = [word for word in words if len(word) <= LONGEST]
         for word in set(words).difference(memory):
             memory[word] = self.count(word)
-        total = sum(map(memory.__getitem__, words))
+        total += sum(map(memory.__getitem__, words))
         if len(memory) > REMEMBERED:
             memory.clear()
         return total

@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shoplens.llm import bpe, piece_counts
+from shoplens.llm.corpus import portions
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -69,3 +70,25 @@ def test_piece_counts_of_odd_rows(odd, empty):
     found = {r.doc_id: (r.n_words, r.n_pieces) for r in piece_counts.count_pieces(odd, PATH).collect()}
     assert found[3] == found[4] == found[5] == (0, 0) and found[1] == (4, 4) and found[7] == (30_000, 30_000)
     assert piece_counts.count_pieces(empty, PATH).count() == 0
+
+
+def test_text_without_spaces_is_not_remembered():
+    draw = random.Random(5)
+    # Made-up paragraphs of 700 signs, and one very long text.
+    texts = ["".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(700)) for _ in range(500)]
+    texts += ["".join(texts) * 2, f"some words {texts[0]} and more", f"two  gaps {texts[1]}"]
+    encoder, theirs = bpe.Encoder(bpe.read_spec(PATH)), Tokenizer.from_file(PATH)
+    counter = piece_counts.PieceCounter(set(encoder.ids))
+    for text in texts:
+        assert bpe.np.frombuffer(encoder.encode(text), "<u4").tolist() == theirs.encode(text, add_special_tokens=False).ids
+        assert counter.count_all(text.encode().split()) == sum(map(counter.count, text.encode().split()))
+    assert encoder.encode_again.cache_info().currsize + encoder.encode_spaced.cache_info().currsize < 20
+    assert sum(map(len, counter.memory)) < 100
+
+
+def test_portions_hold_a_bounded_number_of_bytes():
+    mb = 1 << 20
+    sizes = [0] * 600 + [10 * mb, 10 * mb, 40 * mb, 1, 16 * mb, 0]
+    found = list(portions(bpe.np.array(sizes)))
+    assert found == [(0, 512), (512, 89), (601, 1), (602, 1), (603, 1), (604, 2)]
+    assert list(portions(bpe.np.array([], dtype="int32"))) == []
