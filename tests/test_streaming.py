@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import normalized
+from golden import golden_star
 from shoplens.operators.prepare import build_sales, collapse_resent_lines
 from shoplens.sources.schemas import ALL_LINE_COLUMNS
 from shoplens.sources.star import SchemaMismatch, load_star
@@ -109,3 +110,27 @@ def test_incremental_load_takes_lines_that_arrive_in_a_loaded_window(spark, star
         incremental.load_increment(part, star.shoppers, star.catalog, f"{scratch}/sales")
     expected = build_sales(star.order_lines, star.shoppers, star.catalog)
     assert normalized(incremental.read_loaded_sales(spark, f"{scratch}/sales").collect()) == normalized(expected.collect())
+
+
+def test_incremental_load_follows_changed_attributes(spark, scratch):
+    """Only windows with lines of a changed shopper or product are built again, also after a run that stopped early."""
+    star = golden_star(spark)
+    target = f"{scratch}/sales"
+
+    def load(shoppers, catalog, **options):
+        return incremental.load_increment(star.order_lines, shoppers, catalog, target, batch_days=30, **options)
+
+    def check(shoppers, catalog):
+        expected = build_sales(star.order_lines, shoppers, catalog)
+        assert normalized(incremental.read_loaded_sales(spark, target).collect()) == normalized(expected.collect())
+
+    assert load(star.shoppers, star.catalog) > 3
+    moved = star.shoppers.withColumn("city", F.when(F.col("customer_key") == 4, F.lit(None)).otherwise(F.col("city")))
+    assert load(moved, star.catalog) == 1
+    check(moved, star.catalog)
+    # Shopper 5 has no lines; copies of a row change nothing.
+    assert load(moved.where("customer_key <> 5").union(moved.where("customer_key = 1")), star.catalog) == 0
+    renamed = star.catalog.withColumn("category", F.when(F.col("product_key") == 20, F.lit("Safety")).otherwise(F.col("category")))
+    assert load(moved, renamed, max_batches=1) == 1
+    assert load(moved, renamed) > 0 and load(moved, renamed) == 0
+    check(moved, renamed)
