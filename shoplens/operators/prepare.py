@@ -48,14 +48,14 @@ def repair_shoppers(shoppers: DataFrame, lines: DataFrame) -> DataFrame:
         F.least("first_purchase_date", "first_ordered").alias("first_purchase_date"))
 
 
-def shopper_attributes(shoppers: DataFrame) -> DataFrame:
+def shopper_attributes(shoppers: DataFrame, *more: str) -> DataFrame:
     """One row per customer key with the attributes carried onto sales lines.
 
     Rows repeating a key are identical copies, so the distinct rows are one
     per customer. Distinct runs as a hash aggregation with map-side
     combining, and leaves the result partitioned by its columns.
     """
-    return shoppers.select("customer_key", *SHOPPER_ATTRIBUTES).distinct()
+    return shoppers.select("customer_key", *SHOPPER_ATTRIBUTES, *more).distinct()
 
 
 def product_attributes(catalog: DataFrame) -> DataFrame:
@@ -63,21 +63,22 @@ def product_attributes(catalog: DataFrame) -> DataFrame:
     return repair_catalog(catalog)
 
 
-def build_sales(lines: DataFrame, shoppers: DataFrame, catalog: DataFrame) -> DataFrame:
+def build_sales(lines: DataFrame, shoppers: DataFrame, catalog: DataFrame, *more: str) -> DataFrame:
     """Every order line with its shopper and repaired product attributes.
 
     Left joins keep lines whose key is NULL or unknown, with NULL attributes.
     The row count equals the order lines'. The catalog is a small dimension;
     shoppers grow with the business, so the join strategy is left to adaptive
     execution, which broadcasts while the side is small and splits hot
-    customer keys when it is not.
+    customer keys when it is not. ``more`` names further columns of
+    ``shoppers`` to carry onto the lines.
     """
     products = product_attributes(catalog)
-    customers = shopper_attributes(shoppers)
+    customers = shopper_attributes(shoppers, *more)
     return (lines.select(*LINE_COLUMNS)
             .join(products, on="product_key", how="left")
             .join(customers, on="customer_key", how="left")
-            .select(*SALES_COLUMNS))
+            .select(*SALES_COLUMNS, *more))
 
 
 def collapse_resent_lines(lines: DataFrame) -> DataFrame:

@@ -85,6 +85,16 @@ def dependency_violations(lines: DataFrame, key: str, column: str) -> DataFrame:
             .where(F.col("distinct_values") > 1))
 
 
+# What all lines of an order should agree on, by the name of the check.
+ORDER_CHECKS = {"order_many_customers": "customer_key", "order_many_dates": "order_date"}
+
+
+def inconsistent_orders(lines: DataFrame) -> DataFrame:
+    """Order numbers whose lines name several customers or dates, with one flag per check, from one pass."""
+    several = [F.coalesce(F.min(c) < F.max(c), F.lit(False)).alias(check) for check, c in ORDER_CHECKS.items()]
+    return lines.groupBy("order_number").agg(*several).where(" OR ".join(ORDER_CHECKS))
+
+
 def date_order_condition():
     ship, due, order = F.col("ship_date"), F.col("due_date"), F.col("order_date")
     return F.coalesce((ship < order) | (due < order) | (due < ship), F.lit(False))

@@ -19,10 +19,11 @@ from shoplens.operators import customers, fulfilment, kpis, products, rfm, trend
 from shoplens.operators.prepare import build_sales, collapse_resent_lines, label_order_lines, repair_catalog, repair_shoppers
 from shoplens.operators.publish import published_sales
 from shoplens.operators.quality import (
+    ORDER_CHECKS,
     checked_columns,
-    dependency_violations,
     distinct_row_count,
     flag_lines,
+    inconsistent_orders,
     null_condition,
     sentinel_condition,
 )
@@ -46,7 +47,7 @@ def audit_star(star: Star, output: str) -> DataFrame:
     Offending order lines are found in one pass that evaluates every row rule
     and written once, with one flag column per rule, to
     ``quarantine/order_lines``; offending rows of the other tables go to
-    ``quarantine/<table>``, offending orders to ``quarantine/<check>``. Rule
+    ``quarantine/<table>``, offending orders to ``quarantine/orders``. Rule
     counts are then read from the (small) quarantine, not from the lines.
     """
     quarantine = f"{output}/quarantine"
@@ -73,12 +74,9 @@ def audit_star(star: Star, output: str) -> DataFrame:
         if row["table_name"] in ("shoppers", "catalog"):
             counts[(row["table_name"], "sentinel_rows")] = row["sentinel_rows"]
 
-    order_counts = []
-    for check, column in (("order_many_customers", "customer_key"), ("order_many_dates", "order_date")):
-        stored = write_table(dependency_violations(star.order_lines, "order_number", column), f"{quarantine}/{check}")
-        order_counts.append(stored.agg(F.count(F.lit(1)).alias("n")).select(F.lit(check).alias("check"), "n"))
-    for row in reduce(DataFrame.unionByName, order_counts).collect():
-        counts[("order_lines", row["check"])] = row["n"]
+    orders = write_table(inconsistent_orders(star.order_lines), f"{quarantine}/orders")
+    for check, n in orders.agg(*(F.count_if(F.col(c)).alias(c) for c in ORDER_CHECKS)).first().asDict().items():
+        counts[("order_lines", check)] = n
 
     sizes = reduce(DataFrame.unionByName, [distinct_row_count(df).select(F.lit(name).alias("table_name"), "*")
                                            for name, df in star.items()])
@@ -118,15 +116,15 @@ def publish_sales_table(star: Star, output: str, secret: str, min_customers: int
 
 
 def rfm_segmentation(star: Star, output: str, as_of: dt.date) -> DataFrame:
-    """Store the sales table, then a copy of it with each line's RFM segment.
+    """Store the sales table with each line's RFM segment, ``segmented_sales``.
 
-    The stored sales table is left as it is; the segmented lines go to a new
-    table ``segmented_sales`` with the same row count.
+    The segment joins the shoppers' attributes first, so the lines meet their
+    customers once. Customers missing from the shoppers have a segment too.
     """
-    sales = write_table(build_sales(star.order_lines, star.shoppers, star.catalog), f"{output}/sales")
-    scores = rfm.rfm_scores(star.order_lines, as_of)
-    segmented = write_table(rfm.segment_sales(sales, scores), f"{output}/segmented_sales")
-    if segmented.count() != sales.count():
+    segments = rfm.rfm_scores(star.order_lines, as_of).where(F.col("customer_key").isNotNull()).select("customer_key", "segment")
+    shoppers = star.shoppers.join(segments, "customer_key", "full")
+    segmented = write_table(build_sales(star.order_lines, shoppers, star.catalog, "segment"), f"{output}/segmented_sales")
+    if segmented.count() != star.order_lines.count():
         raise RuntimeError("segmenting changed the number of sales lines")
     return segmented
 

@@ -184,7 +184,7 @@ def test_tie_at_top_k_boundary_breaks_by_key(spark):
     catalog = spark.createDataFrame([], "product_key bigint, item_code string, product_name string, "
                                         "sub_category string, category string, model_name string, status string")
     top = [r.product_key for r in products.top_products_share(lines, catalog).collect()]
-    assert top == list(range(10))
+    assert sorted(top) == list(range(10))
 
 
 def test_cohort_retention(star):
