@@ -9,9 +9,10 @@ smaller per-key result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import any_true
 from shoplens.operators.prepare import product_attributes
 
 AMOUNT = "sales_amount"
@@ -51,6 +52,42 @@ def total_revenue_scalar(lines: DataFrame) -> Column:
     return lines.agg(F.sum(AMOUNT)).scalar()
 
 
+def numbered_levels(attributes: DataFrame, key: str, levels: list[str]) -> DataFrame:
+    """A small dimension with one number per row and level, ``_level1`` and so on: equal if all levels down to it are equal.
+
+    Numbers stand in for long texts where many rows are shuffled. Rows without
+    any value down to a level have NULL there, as keys missing from the dimension do.
+    """
+    def number(depth: int) -> Column:
+        down_to = levels[:depth]
+        return F.when(any_true([F.col(c).isNotNull() for c in down_to]), F.dense_rank().over(Window.orderBy(*down_to)))
+    return attributes.select(key, *levels, *(number(depth).alias(f"_level{depth}") for depth in range(1, len(levels) + 1)))
+
+
+def distinct_by_level(pairs: DataFrame, value: str, dimension: DataFrame, key: str, levels: list[str], name: str) -> DataFrame:
+    """Distinct non-NULL ``value`` at every level of a roll-up, as column ``name`` with ``grouping_id``.
+
+    ``pairs`` has ``value`` and ``key`` of ``dimension``. The rows of one value
+    are put in the order of the levels. Each marks the levels at which it is the
+    value's first, and these marks add up: first per finest group, next over the
+    few groups. So no row is repeated per level.
+    """
+    numbered = numbered_levels(dimension, key, levels)
+    numbers = [f"_level{depth}" for depth in range(1, len(levels) + 1)]
+    rows = (pairs.where(F.col(value).isNotNull()).join(numbered.select(key, *numbers), key, "left").select(value, *numbers))
+    own = Window.partitionBy(value).orderBy(*numbers)
+    firsts = [F.lag(F.lit(1)).over(own).isNull()]
+    for number in numbers:
+        firsts.append(firsts[0] | ~F.lag(number).over(own).eqNullSafe(F.col(number)))
+    marks = [f"_first{depth}" for depth in range(len(firsts))]
+    finest = (rows.select(numbers[-1], *(first.cast("int").alias(mark) for first, mark in zip(firsts, marks)))
+              .groupBy(numbers[-1]).agg(*(F.sum(mark).alias(mark) for mark in marks)))
+    named = finest.join(numbered.select(numbers[-1], *levels).distinct(), numbers[-1], "left")
+    level = F.grouping_id()
+    counts = [F.when(level == 2 ** (len(levels) - depth) - 1, F.sum(mark)) for depth, mark in enumerate(marks)]
+    return named.rollup(*levels).agg(level.cast("bigint").alias("grouping_id"), F.coalesce(*counts).alias(name))
+
+
 def top_n(df: DataFrame, n: int, measure: str, key: str, descending: bool = True) -> DataFrame:
     """The ``n`` rows ranked on ``measure``; ties by ``key`` ascending, NULL first.
 

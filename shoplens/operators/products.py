@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import day_diff, pct_of, year_month
-from shoplens.operators.base import AMOUNT, per_product, top_n, total_revenue_scalar, with_products
+from shoplens.operators.base import AMOUNT, distinct_by_level, per_product, top_n, total_revenue_scalar, with_products
 from shoplens.operators.prepare import REPAIRED_CATALOG_CTE, product_attributes
 
 REV = "decimal(29,4)"
@@ -144,11 +144,9 @@ def category_drill_down(lines: DataFrame, catalog: DataFrame, where=None,
 
     grouping_id 0 is per model, 1 per sub-category, 3 per category and 7 the
     grand total. Revenue rolls up from one row per product. Distinct orders
-    and customers each roll up from the distinct (product, order) and
-    (product, customer) pairs, with one distinct count per roll-up, so each
-    expands narrow rows four times instead of expanding every line twelve
-    times for two distinct counts at once. The three small results are
-    matched on the level and its (possibly NULL) keys.
+    and customers are counted from the distinct (product, order) and
+    (product, customer) pairs, each pair once for all levels. The three small
+    results are matched on the level and its (possibly NULL) keys.
 
     ``where`` (a Column over order-line columns) slices the lines first, as a
     dashboard slicer does; ``levels`` replaces the catalog hierarchy.
@@ -157,16 +155,14 @@ def category_drill_down(lines: DataFrame, catalog: DataFrame, where=None,
     if where is not None:
         lines = lines.where(where)
 
-    def rolled(df: DataFrame, *aggs) -> DataFrame:
-        return (with_products(df, catalog, levels).rollup(*levels)
-                .agg(F.grouping_id().cast("bigint").alias("grouping_id"), *aggs))
+    def counted(column: str, name: str) -> DataFrame:
+        pairs = lines.select("product_key", column).distinct()
+        return distinct_by_level(pairs, column, product_attributes(catalog), "product_key", levels, name)
 
-    revenue = rolled(per_product(lines).select("product_key", "revenue"),
-                     F.sum("revenue").cast(REV).alias("revenue"))
-    orders = rolled(lines.select("product_key", "order_number").distinct(),
-                    F.countDistinct("order_number").alias("orders"))
-    buyers = rolled(lines.select("product_key", "customer_key").distinct(),
-                    F.countDistinct("customer_key").alias("customers"))
+    revenue = (with_products(per_product(lines).select("product_key", "revenue"), catalog, levels).rollup(*levels)
+               .agg(F.grouping_id().cast("bigint").alias("grouping_id"), F.sum("revenue").cast(REV).alias("revenue")))
+    orders = counted("order_number", "orders")
+    buyers = counted("customer_key", "customers")
 
     def same_level(left: DataFrame, right: DataFrame) -> list:
         return [left["grouping_id"] == right["grouping_id"]] + [left[c].eqNullSafe(right[c]) for c in levels]
