@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,22 +65,24 @@ def product_attributes(catalog: DataFrame) -> DataFrame:
     return repair_catalog(catalog)
 
 
-def build_sales(lines: DataFrame, shoppers: DataFrame, catalog: DataFrame, *more: str) -> DataFrame:
+def build_sales(lines: DataFrame, shoppers: DataFrame, catalog: DataFrame, *more: str, keep: Iterable[str] = ()) -> DataFrame:
     """Every order line with its shopper and repaired product attributes.
 
     Left joins keep lines whose key is NULL or unknown, with NULL attributes.
     The row count equals the order lines'. The catalog is a small dimension;
     shoppers grow with the business, so the join strategy is left to adaptive
     execution, which broadcasts while the side is small and splits hot
-    customer keys when it is not. ``more`` names further columns of
-    ``shoppers`` to carry onto the lines.
+    customer keys when it is not. Lines meet their customers first, while they
+    are narrow, so product texts are never shuffled. ``more`` names further
+    columns of ``shoppers`` to carry onto the lines, ``keep`` further columns
+    that the lines have.
     """
     products = product_attributes(catalog)
     customers = shopper_attributes(shoppers, *more)
-    return (lines.select(*LINE_COLUMNS)
-            .join(products, on="product_key", how="left")
+    return (lines.select(*LINE_COLUMNS, *keep)
             .join(customers, on="customer_key", how="left")
-            .select(*SALES_COLUMNS, *more))
+            .join(products, on="product_key", how="left")
+            .select(*SALES_COLUMNS, *more, *keep))
 
 
 def collapse_resent_lines(lines: DataFrame) -> DataFrame:

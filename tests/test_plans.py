@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,18 @@ def test_product_attributes_join_after_aggregation(spark, data_root):
     assert "Aggregate [product_key" in plan[join_at:]
 
 
+def test_lines_meet_customers_before_products(spark, data_root):
+    # Product texts join last, so they are not shuffled with the lines.
+    plan = q.build_sales_lines(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Join LeftOuter, \((\w+)_key#", plan) == ["product", "customer"]
+
+
+def test_drill_down_repeats_no_orders_per_level(spark, data_root):
+    plan = plan_of(q.category_drill_down(spark, os.path.join(data_root, "sf0.001")))
+    repeated = [line for line in plan.splitlines() if "Expand" in line]
+    assert repeated and not any("order_number" in line or "customer_key" in line for line in repeated)
+
+
 def test_lines_of_a_hot_customer_are_split(spark, data_root, scratch):
     star = load_star(spark, os.path.join(data_root, "sf0.01"))
     hot = F.when(F.pmod(F.xxhash64("order_number", "product_key"), F.lit(5)) < 2, F.lit(1)).otherwise(F.col("customer_key"))
