@@ -6,7 +6,9 @@ count differs from what was last committed: new windows, the latest one while
 lines still arrive in it, and older ones that a backfilled file has reached.
 Windows with lines of a shopper or product whose attributes have changed since
 are built again too. For that, digests of all attributes are kept by key.
-Lines are repaired and joined exactly as the full build does.
+Lines are repaired and joined exactly as the full build does. Every join reads
+all shoppers, so small windows are built together until they have lines enough
+to be worth it; a load of few new lines still is one small build.
 
 Every build of a window goes to a folder of its own. A progress marker that
 names the folder is written after the data, and the latest marker of a window
@@ -19,12 +21,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.columns import MICROS_PER_DAY
+from shoplens.functions.columns import MICROS_PER_DAY, any_true
 from shoplens.operators.prepare import build_sales, product_attributes, shopper_attributes
 from shoplens.session import list_children, read_text, write_text
 from shoplens.sources.schemas import CATALOG, ORDER_LINES, SALES_COLUMNS, SHOPPERS
@@ -60,6 +63,18 @@ def windows_of_changed(lines: DataFrame, window: Column, before: DataFrame, now:
     return {row["window"] for row in hit[0].union(hit[1]).distinct().collect()}
 
 
+def built_together(windows: list[int | None], lines: dict[int | None, int], least: int) -> Iterator[list[int | None]]:
+    """The windows in their order, in runs that stop as soon as they have ``least`` lines."""
+    run: list[int | None] = []
+    for window in windows:
+        run.append(window)
+        if sum(lines[w] for w in run) >= least:
+            yield run
+            run = []
+    if run:
+        yield run
+
+
 def load_increment(lines: DataFrame, shoppers: DataFrame, catalog: DataFrame, target: str,
                    batch_days: int = 91, max_batches: int | None = None) -> int:
     """Build the windows whose lines or attributes changed since the last run, oldest first; returns how many.
@@ -92,14 +107,20 @@ def load_increment(lines: DataFrame, shoppers: DataFrame, catalog: DataFrame, ta
             changed.append(w)
         elif done[w]["attributes"] != current:
             commit(w, done[w]["folder"])  # the changes touch none of its lines
-    for w in changed[:max_batches]:
+
+    def own(w: int | None) -> Column:
         # A range of arrival times lets the scan skip row groups by their statistics.
-        own = F.col("loaded_at").isNull() if w is None else (
+        return F.col("loaded_at").isNull() if w is None else (
             (F.col("loaded_at") >= F.timestamp_micros(F.lit(w * length)))
             & (F.col("loaded_at") < F.timestamp_micros(F.lit((w + 1) * length))))
-        folder = f"data/window-{w}-{uuid.uuid4().hex[:12]}"
-        build_sales(lines.where(own), shoppers, catalog).write.parquet(f"{target}/{folder}")
-        commit(w, folder)
+
+    # With twice as many lines as shoppers per build, the lines are most of what is shuffled.
+    for run in built_together(changed[:max_batches], arrived, 2 * shoppers.count()):
+        folder = f"data/{uuid.uuid4().hex[:12]}"
+        arriving = lines.where(any_true([own(w) for w in run])).withColumn("arrived", F.coalesce(window.cast("string"), F.lit("None")))
+        build_sales(arriving, shoppers, catalog, keep=["arrived"]).write.partitionBy("arrived").parquet(f"{target}/{folder}")
+        for w in run:
+            commit(w, f"{folder}/arrived={w}")
     return len(changed[:max_batches])
 
 

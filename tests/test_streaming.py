@@ -134,3 +134,14 @@ def test_incremental_load_follows_changed_attributes(spark, scratch):
     assert load(moved, renamed, max_batches=1) == 1
     assert load(moved, renamed) > 0 and load(moved, renamed) == 0
     check(moved, renamed)
+
+
+def test_small_windows_are_built_together(spark, scratch, monkeypatch):
+    """Each build reads all shoppers, so there are fewer builds than windows; each window is still committed on its own."""
+    star = golden_star(spark)
+    builds = []
+    monkeypatch.setattr(incremental, "build_sales", lambda *tables, **options: builds.append(1) or build_sales(*tables, **options))
+    windows = incremental.load_increment(star.order_lines, star.shoppers, star.catalog, f"{scratch}/sales", batch_days=30)
+    assert len(incremental.committed_batches(spark, f"{scratch}/sales")) == windows > len(builds) > 0
+    expected = build_sales(star.order_lines, star.shoppers, star.catalog)
+    assert normalized(incremental.read_loaded_sales(spark, f"{scratch}/sales").collect()) == normalized(expected.collect())
