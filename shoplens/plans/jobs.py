@@ -8,6 +8,7 @@ also cuts the lineage of what was computed.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,9 @@ LINE_CHECKS = {
     "date_order": "date_order",
 }
 
+# Analyses of the dashboard that run at the same time.
+AT_ONCE = 4
+
 
 def audit_star(star: Star, output: str) -> DataFrame:
     """Audit all five tables; write offending rows and the report.
@@ -162,20 +166,24 @@ def collapsed_lines_table(star: Star, output: str) -> DataFrame:
     return write_table(collapse_resent_lines(star.order_lines), f"{output}/order_lines_collapsed")
 
 
-def dashboard_analyses(as_of: dt.date) -> dict:
-    """Every analysis of the dashboard as (lines, shoppers, catalog, budget) -> DataFrame."""
+def dashboard_analyses(as_of: dt.date, metrics: DataFrame, bands: tuple) -> dict:
+    """Every analysis of the dashboard as (lines, shoppers, catalog, budget) -> DataFrame.
+
+    ``metrics`` are the customers' stored RFM metrics and ``bands`` the cut
+    points of line amounts, which several analyses share.
+    """
     return {
         "kpi_snapshot": lambda l, s, c, b: kpis.kpi_snapshot(l, s, c),
         "top_category": lambda l, s, c, b: kpis.top_category(l, c),
         "top_customers": lambda l, s, c, b: customers.top_customers(l, s),
         "bottom_customers": lambda l, s, c, b: customers.bottom_customers(l, s),
         "revenue_by_gender": lambda l, s, c, b: customers.revenue_by_gender(l, s),
-        "customer_revenue_bands": lambda l, s, c, b: customers.customer_revenue_bands(l),
+        "customer_revenue_bands": lambda l, s, c, b: customers.customer_revenue_bands(l, bands),
         "buyer_type_pairs": lambda l, s, c, b: customers.buyer_type_pairs(l),
         "customer_lifetime_value": lambda l, s, c, b: customers.customer_lifetime_value(l, s),
-        "product_band_revenue": lambda l, s, c, b: customers.product_band_revenue(l, c),
-        "rfm_scores": lambda l, s, c, b: rfm.rfm_scores(l, as_of),
-        "segment_summary": lambda l, s, c, b: rfm.segment_summary(l, as_of),
+        "product_band_revenue": lambda l, s, c, b: customers.product_band_revenue(l, c, bands),
+        "rfm_scores": lambda l, s, c, b: rfm.rfm_scores(l, as_of, metrics),
+        "segment_summary": lambda l, s, c, b: rfm.segment_summary(l, as_of, metrics),
         "top_products_share": lambda l, s, c, b: products.top_products_share(l, c),
         "bottom_products_share": lambda l, s, c, b: products.bottom_products_share(l, c),
         "revenue_by_category": lambda l, s, c, b: products.revenue_by_category(l, c),
@@ -206,7 +214,7 @@ def dashboard_analyses(as_of: dt.date) -> dict:
         "repeat_buyer_summary": lambda l, s, c, b: customers.repeat_buyer_summary(l),
         "customer_gender_distribution": lambda l, s, c, b: customers.customer_gender_distribution(l, s),
         "new_and_returning_customers": lambda l, s, c, b: trends.new_and_returning_customers(l),
-        "customer_360": lambda l, s, c, b: rfm.customer_profiles(l, s, as_of),
+        "customer_360": lambda l, s, c, b: rfm.customer_profiles(l, s, as_of, bands),
         "budget_totals": lambda l, s, c, b: budget_ops.budget_totals(l, b),
         "total_budget_variance": lambda l, s, c, b: budget_ops.total_budget_variance(l, b),
         "monthly_budget_variance": lambda l, s, c, b: budget_ops.monthly_budget_variance(l, b),
@@ -214,8 +222,8 @@ def dashboard_analyses(as_of: dt.date) -> dict:
         "revenue_by_quarter": lambda l, s, c, b: trends.revenue_by_quarter(l),
         "customer_cohort_retention": lambda l, s, c, b: trends.customer_cohort_retention(l),
         "product_repeat_rate": lambda l, s, c, b: products.product_repeat_rate(l, c),
-        "rfm_metrics": lambda l, s, c, b: rfm.rfm_metrics(l, as_of),
-        "rfm_cut_points": lambda l, s, c, b: rfm.cut_points(l, as_of, exact=True),
+        "rfm_metrics": lambda l, s, c, b: metrics,
+        "rfm_cut_points": lambda l, s, c, b: rfm.cut_points(l, as_of, True, metrics, bands),
     }
 
 
@@ -224,18 +232,24 @@ def refresh_dashboard(star: Star, output: str, as_of: dt.date) -> DataFrame:
 
     The analyses read the stored sales table (which carries every order-line
     column they use) and the stored repaired catalog, so the expensive build
-    happens once. Returns one row per dashboard table: its name, path and row
-    count.
+    happens once. So do the customers' RFM metrics and the cut points of line
+    amounts. A few analyses run at a time, as many end in small steps that would
+    leave most of a cluster idle. Returns one row per dashboard table: its name,
+    path and row count.
     """
     sales = prepare_sales_table(star, f"{output}/prepared")
     spark = sales.sparkSession
     catalog = spark.read.parquet(f"{output}/prepared/catalog_repaired")
     lines = sales.select(*LINE_COLUMNS)
-    written = []
-    for name, analysis in dashboard_analyses(as_of).items():
+    metrics = rfm.reusable(rfm.rfm_metrics(lines, as_of))
+    analyses = dashboard_analyses(as_of, metrics, customers.band_cut_points(lines))
+
+    def refresh(name: str) -> tuple[str, str, int]:
         path = f"{output}/dashboard/{name}"
-        stored = write_table(analysis(lines, star.shoppers, catalog, star.monthly_budget), path)
-        written.append((name, path, stored.count()))
+        return name, path, write_table(analyses[name](lines, star.shoppers, catalog, star.monthly_budget), path).count()
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        written = list(pool.map(refresh, analyses))
     return spark.createDataFrame(written, "table_name string, path string, row_count bigint")
 
 
