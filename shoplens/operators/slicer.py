@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import any_true
+from shoplens.functions.partitions import partitions_for
 from shoplens.operators.base import revenue
 from shoplens.operators.prepare import product_attributes, shopper_attributes
 from shoplens.sources.schemas import LINE_COLUMNS, PRODUCT_ATTRIBUTES, SALES_COLUMNS, SHOPPER_ATTRIBUTES
@@ -49,12 +50,16 @@ def sales_slice(lines: DataFrame, shoppers: DataFrame, catalog: DataFrame, filte
         return table
 
     found = sliced(lines.select(*LINE_COLUMNS), LINE_COLUMNS)
+    partitions = partitions_for(lines)
     for key, attributes, owned in (("product_key", product_attributes(catalog), PRODUCT_ATTRIBUTES),
                                    ("customer_key", shopper_attributes(shoppers), SHOPPER_ATTRIBUTES)):
         wanted = [name for name in owned if name in columns]
         filtered = any(name in filters for name in owned)
         if wanted or filtered:
-            found = found.join(sliced(attributes, owned).select(key, *wanted), key, "inner" if filtered else "left")
+            attributes = sliced(attributes, owned).select(key, *wanted)
+            if key == "customer_key":
+                found, attributes = (side.repartition(partitions, key) for side in (found, attributes))
+            found = found.join(attributes, key, "inner" if filtered else "left")
     return found
 
 

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.functions import partitions
 from shoplens.operators.quality import flag_lines
 from shoplens.plans import queries as q
 from shoplens.sources.star import load_star
@@ -78,3 +79,12 @@ def test_lines_of_a_hot_customer_are_split(spark, data_root, scratch):
     finally:
         for key in small:
             spark.conf.unset(key)
+
+
+@pytest.mark.parametrize("name", ["sales_slicer"])
+def test_more_lines_mean_more_tasks(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 5_000)
+    base = os.path.join(data_root, "sf0.01")
+    tasks = 1 + q.build_sales_lines(spark, base).count() // 5_000
+    plan = plan_of(getattr(q, name)(spark, base))
+    assert re.search(rf"hashpartitioning\(.*, {tasks}\), REPARTITION_BY_NUM", plan)
