@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import ratio
+from shoplens.functions.partitions import partitions_for
 from shoplens.operators.base import AMOUNT, with_products
 from shoplens.operators.rfm import (RFM_CUTS_CTE, RFM_METRICS_CTE, RFM_SCORES_CTE, SEGMENTS, reusable, rfm_cuts, rfm_metrics,
                                     score_customers)
@@ -87,6 +88,7 @@ def next_purchase_paths(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     days = (with_products(lines.where(F.col("customer_key").isNotNull()).select("customer_key", "order_date", "product_key"),
                           catalog, ["sub_category"])
             .groupBy("customer_key", "order_date").agg(F.collect_set("sub_category").alias("held")))
+    days = days.repartition(partitions_for(lines), "customer_key")
     history = Window.partitionBy("customer_key").orderBy("order_date")
     steps = (days.select("customer_key", "order_date", "held", F.lead("order_date").over(history).alias("next_date"),
                          F.lead("held").over(history).alias("next_held"))
