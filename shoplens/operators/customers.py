@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import day_diff, pct_of
+from shoplens.functions.partitions import partitions_for
 from shoplens.functions.percentiles import exact_percentiles
-from shoplens.operators.base import AMOUNT, per_product, top_n, with_products, with_shoppers
-from shoplens.operators.prepare import REPAIRED_CATALOG_CTE, SHOPPER_ATTRIBUTES_CTE, shopper_attributes
+from shoplens.operators.base import AMOUNT, numbered_levels, top_n, with_shoppers
+from shoplens.operators.prepare import REPAIRED_CATALOG_CTE, SHOPPER_ATTRIBUTES_CTE, product_attributes, shopper_attributes
 
 # Fractions of single line amounts that separate the revenue bands.
 BAND_FRACTIONS = (0.25, 0.75)
@@ -106,17 +107,20 @@ def customer_lifetime_value(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
 def product_band_revenue(lines: DataFrame, catalog: DataFrame, cuts: tuple | None = None) -> DataFrame:
     """Revenue per (product name, band), banding each customer's spend per name.
 
-    Lines are summed per (customer, product key) before the small catalog is
-    joined, then per (customer, name); keys sharing a name merge. A NULL pair
-    total falls in the Low band.
+    Keys sharing a name merge. A number stands for each name, so lines can be
+    summed per (customer, name) in one narrow shuffle. Few lines repeat such a
+    pair, so they are dealt out before they are summed. A NULL pair total falls
+    in the Low band.
     """
     p25, p75 = cuts or band_cut_points(lines)
-    per_key = per_product(lines, "customer_key").select("customer_key", "product_key", "revenue")
-    named = with_products(per_key, catalog, ["product_name"])
-    pairs = named.groupBy("customer_key", "product_name").agg(F.sum("revenue").alias("total"))
+    names = numbered_levels(product_attributes(catalog).select("product_key", "product_name"), "product_key", ["product_name"])
+    named = lines.select("customer_key", "product_key", AMOUNT).join(names.select("product_key", "_level1"), "product_key", "left")
+    pairs = (named.select("customer_key", "_level1", AMOUNT).repartition(partitions_for(lines), "customer_key", "_level1")
+             .groupBy("customer_key", "_level1").agg(F.sum(AMOUNT).alias("total")))
     banded = pairs.withColumn("revenue_segment", revenue_band(F.col("total"), p25, p75, otherwise="Low Revenue"))
-    return banded.groupBy("product_name", "revenue_segment").agg(
-        F.sum("total").cast("decimal(29,4)").alias("revenue"))
+    bands = banded.groupBy("_level1", "revenue_segment").agg(F.sum("total").cast("decimal(29,4)").alias("revenue"))
+    return (bands.join(names.where(F.col("_level1").isNotNull()).select("_level1", "product_name").distinct(), "_level1", "left")
+            .select("product_name", "revenue_segment", "revenue"))
 
 
 def repeat_buyer_summary(lines: DataFrame, basis: str = "orders") -> DataFrame:
