@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import any_true, is_sentinel, string_columns
+from shoplens.functions.partitions import partitions_for
 from shoplens.sources.schemas import LINE_COLUMNS, TABLES
 from shoplens.sources.star import Star
 
@@ -25,8 +26,12 @@ def row_counts(star: Star) -> DataFrame:
 
 
 def distinct_row_count(df: DataFrame) -> DataFrame:
-    """Rows and distinct whole rows of ``df``; NULL equals NULL, text exact."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Rows and distinct whole rows of ``df``; NULL equals NULL, text exact.
+
+    Few rows have copies, so they are dealt out before any are grouped:
+    grouping them first would hold a whole file part in memory for nothing.
+    """
+    groups = df.repartition(partitions_for(df), *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     return groups.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("row_count"),
                       F.count(F.lit(1)).alias("distinct_rows"))
 

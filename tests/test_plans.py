@@ -81,7 +81,7 @@ def test_lines_of_a_hot_customer_are_split(spark, data_root, scratch):
             spark.conf.unset(key)
 
 
-@pytest.mark.parametrize("name", ["product_band_revenue", "next_purchase_paths", "sales_slicer"])
+@pytest.mark.parametrize("name", ["duplicate_row_counts", "product_band_revenue", "next_purchase_paths", "sales_slicer"])
 def test_more_lines_mean_more_tasks(spark, data_root, monkeypatch, name):
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 5_000)
     base = os.path.join(data_root, "sf0.01")
