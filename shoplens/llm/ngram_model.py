@@ -118,8 +118,32 @@ def packed(values: np.ndarray) -> bytes:
     return pa.compress(np.ascontiguousarray(values.T).tobytes(), "zstd", asbytes=True)
 
 
-def unpacked(data: bytes, size: int, kind: type, columns: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, size * columns * 8, "zstd", asbytes=True), dtype=kind).reshape(columns, size).T
+def unpacked(data: bytes, size: int, columns: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, size * columns * 8, "zstd", asbytes=True), dtype=np.int64).reshape(columns, size).T
+
+
+def packed_grams(grams: np.ndarray) -> bytes:
+    """N-grams, ascending by their first word, as their different words and every n-gram's places among these.
+
+    Hashes hardly compress. Differences of sorted ones and places start with
+    zeros, which do once the first bytes of all numbers stand together.
+    """
+    words, places = np.unique(grams, return_inverse=True)
+    places = places.reshape(grams.shape).T.astype(np.uint32)
+    places[0] = np.diff(places[0], prepend=np.uint32(0))
+    numbers = np.diff(words, prepend=np.uint64(0)), places.ravel()
+    data = b"".join(part.view(np.uint8).reshape(-1, part.itemsize).T.tobytes() for part in numbers)
+    return len(words).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpacked_grams(data: bytes, size: int, columns: int) -> np.ndarray:
+    count = int.from_bytes(data[:8], "little")
+    found = np.frombuffer(pa.decompress(data[8:], 8 * count + 4 * size * columns, "zstd", asbytes=True), dtype=np.uint8)
+    words, places = (np.ascontiguousarray(part.reshape(width, -1).T).view(kind).ravel()
+                     for part, width, kind in ((found[:8 * count], 8, np.uint64), (found[8 * count:], 4, np.uint32)))
+    places = places.reshape(columns, size).copy()
+    places[0] = np.cumsum(places[0], dtype=np.uint32)
+    return np.cumsum(words, dtype=np.uint64)[places].T
 
 
 def dealt(kind: str, grams: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
@@ -127,9 +151,9 @@ def dealt(kind: str, grams: np.ndarray, counts: np.ndarray, shards: int) -> Iter
     keys, grams, counts = added_up(grams, counts)
     cuts = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1))
     for shard in np.flatnonzero(np.diff(cuts)):
-        part = slice(cuts[shard], cuts[shard + 1])
+        part = cuts[shard] + np.argsort(grams[cuts[shard]:cuts[shard + 1], 0])
         yield pa.RecordBatch.from_arrays(
-            [pa.array([kind]), pa.array([shard], pa.int32()), pa.array([part.stop - part.start]), pa.array([packed(grams[part])]),
+            [pa.array([kind]), pa.array([shard], pa.int32()), pa.array([len(part)]), pa.array([packed_grams(grams[part])]),
              pa.array([packed(counts[part])])], names=["kind", "shard", "size", "grams", "counts"])
 
 
@@ -259,8 +283,8 @@ def train(docs: DataFrame, order: int = 3, shard_bytes: int = SHARD_BYTES) -> Mo
         size = int(kind[5:]) if kind.startswith("grams") else 1
         columns = 4 if kind.startswith("contexts") else 1
         rows = [row for batch in table.select(["size", "grams", "counts"]).to_batches() for row in zip(*(c.to_pylist() for c in batch.columns))]
-        keys, grams, counts = added_up(np.concatenate([unpacked(grams, n, np.uint64, size) for n, grams, _ in rows]),
-                                       np.concatenate([unpacked(counts, n, np.int64, columns) for n, _, counts in rows]))
+        keys, grams, counts = added_up(np.concatenate([unpacked_grams(grams, n, size) for n, grams, _ in rows]),
+                                       np.concatenate([unpacked(counts, n, columns) for n, _, counts in rows]))
         save(folder, f"{kind}-{shard}-keys", keys)
         save(folder, f"{kind}-{shard}-counts", counts.astype(np.min_scalar_type(int(counts.max()))))
         many = counts[:, 0]

@@ -108,3 +108,17 @@ def test_no_documents_and_odd_rows(spark, odd, empty):
     assert ngram_model.score_documents(empty, ngram_model.train(odd)).count() == 0
     untrained = ngram_model.score_documents(odd, ngram_model.train(empty)).collect()
     assert len(untrained) == odd.count() and all(row.score == 0 for row in untrained)
+
+
+def test_counted_pairs_are_handed_over_small():
+    draw = np.random.default_rng(5)
+    words = ngram_model.spread(np.arange(1, 20_001, dtype=np.uint64))
+    pairs = words[np.minimum(draw.zipf(1.3, (100_000, 2)), len(words)) - 1]
+    (row,) = ngram_model.dealt("grams2", pairs, np.ones((len(pairs), 1), dtype=np.int64), 1)
+    size, data = row["size"][0].as_py(), row["grams"][0].as_py()
+    _, different, counts = ngram_model.added_up(pairs, np.ones((len(pairs), 1), dtype=np.int64))
+    found = ngram_model.unpacked_grams(data, size, 2)
+    order = np.lexsort(found.T), np.lexsort(different.T)
+    assert np.array_equal(found[order[0]], different[order[1]])
+    assert np.array_equal(ngram_model.unpacked(row["counts"][0].as_py(), size, 1)[order[0]], counts[order[1]])
+    assert len(data) < 7 * size
