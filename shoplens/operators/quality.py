@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import any_true, is_sentinel, string_columns
 from shoplens.functions.partitions import partitions_for
+from shoplens.session import run_folder
 from shoplens.sources.schemas import LINE_COLUMNS, TABLES
-from shoplens.sources.star import Star
+from shoplens.sources.star import Star, write_table
 
 
 def row_counts(star: Star) -> DataFrame:
@@ -121,21 +122,23 @@ def non_positive_rows(lines: DataFrame, column: str = "sales_amount") -> DataFra
 def flag_lines(lines: DataFrame, shoppers: DataFrame, catalog: DataFrame) -> DataFrame:
     """Order lines with one boolean column per row-level rule, in one pass.
 
-    Key existence is tested with left joins to the distinct dimension keys, so
-    each line keeps exactly one row. The keys are made distinct together with a
-    hash of theirs, which marks a match. That leaves them partitioned by both
-    columns, so the join shuffles both its sides by key itself, and adaptive
-    execution can then split the lines of a hot customer.
+    Key existence is tested with left joins to distinct keys, so each line
+    keeps exactly one row. Shoppers are many, but few of the lines' customers
+    are missing from them. Those are found from the keys alone and stored, so
+    that whole lines need no shuffle unless very many customers are unknown.
     """
-    customer_keys = shoppers.select("customer_key", F.xxhash64("customer_key").alias("_customer_found")).distinct()
+    customers = lines.select("customer_key").repartition(partitions_for(lines), "customer_key").distinct()
+    unknown = customers.join(shoppers.select("customer_key"), "customer_key", "left_anti")
+    unknown = write_table(unknown.where(F.col("customer_key").isNotNull()).select("customer_key", F.lit(True).alias("_unknown_customer")),
+                          run_folder(lines.sparkSession, "unknown-customers"))
     product_keys = catalog.select("product_key", F.xxhash64("product_key").alias("_product_found")).distinct()
-    joined = (lines.join(customer_keys, on="customer_key", how="left")
+    joined = (lines.join(unknown, on="customer_key", how="left")
               .join(product_keys, on="product_key", how="left"))
     return joined.select(
         *lines.columns,
         null_condition(lines, LINE_COLUMNS).alias("null_field"),
         is_sentinel("order_number").alias("sentinel_order_number"),
-        F.col("_customer_found").isNull().alias("orphan_customer"),
+        (F.col("customer_key").isNull() | F.col("_unknown_customer").isNotNull()).alias("orphan_customer"),
         F.col("_product_found").isNull().alias("orphan_product"),
         F.coalesce(F.col("sales_amount") <= 0, F.lit(False)).alias("non_positive_amount"),
         date_order_condition().alias("date_order"),

@@ -88,3 +88,15 @@ def test_more_lines_mean_more_tasks(spark, data_root, monkeypatch, name):
     tasks = 1 + q.build_sales_lines(spark, base).count() // 5_000
     plan = plan_of(getattr(q, name)(spark, base))
     assert re.search(rf"hashpartitioning\(.*, {tasks}\), REPARTITION_BY_NUM", plan)
+
+
+def test_lines_are_not_shuffled_to_find_unknown_customers(spark, data_root):
+    star = load_star(spark, os.path.join(data_root, "sf0.01"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        flagged = flag_lines(star.order_lines, star.shoppers, star.catalog)
+        assert flagged.where("orphan_customer").count() == q.orphan_customer_lines(spark, os.path.join(data_root, "sf0.01")).count() > 0
+        flagged.collect()
+        assert not [line for line in plan_of(flagged).splitlines() if "Exchange hashpartitioning(customer_key" in line]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
