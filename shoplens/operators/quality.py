@@ -96,9 +96,14 @@ ORDER_CHECKS = {"order_many_customers": "customer_key", "order_many_dates": "ord
 
 
 def inconsistent_orders(lines: DataFrame) -> DataFrame:
-    """Order numbers whose lines name several customers or dates, with one flag per check, from one pass."""
+    """Order numbers whose lines name several customers or dates, with one flag per check, from one pass.
+
+    An order has few lines, so they are dealt out before any are grouped:
+    a task then holds a bounded number of orders, not those of a whole file part.
+    """
     several = [F.coalesce(F.min(c) < F.max(c), F.lit(False)).alias(check) for check, c in ORDER_CHECKS.items()]
-    return lines.groupBy("order_number").agg(*several).where(" OR ".join(ORDER_CHECKS))
+    dealt = lines.repartition(partitions_for(lines), "order_number")
+    return dealt.groupBy("order_number").agg(*several).where(" OR ".join(ORDER_CHECKS))
 
 
 def date_order_condition():
@@ -119,6 +124,19 @@ def non_positive_rows(lines: DataFrame, column: str = "sales_amount") -> DataFra
     return lines.where(F.col(column) <= 0)
 
 
+def unknown_customers(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Distinct non-NULL customer keys of the lines that are absent from the shoppers.
+
+    The keys of both tables are dealt out and grouped together. In a join,
+    Spark may take millions of shoppers for a small table, as stored keys are
+    compact, and send them all to every task.
+    """
+    keys = (lines.select("customer_key", F.lit(False).alias("known"))
+            .unionByName(shoppers.select("customer_key", F.lit(True).alias("known"))).where(F.col("customer_key").isNotNull()))
+    dealt = keys.repartition(partitions_for(keys), "customer_key")
+    return dealt.groupBy("customer_key").agg(F.bool_or("known").alias("known")).where(~F.col("known")).select("customer_key")
+
+
 def flag_lines(lines: DataFrame, shoppers: DataFrame, catalog: DataFrame) -> DataFrame:
     """Order lines with one boolean column per row-level rule, in one pass.
 
@@ -127,9 +145,7 @@ def flag_lines(lines: DataFrame, shoppers: DataFrame, catalog: DataFrame) -> Dat
     are missing from them. Those are found from the keys alone and stored, so
     that whole lines need no shuffle unless very many customers are unknown.
     """
-    customers = lines.select("customer_key").repartition(partitions_for(lines), "customer_key").distinct()
-    unknown = customers.join(shoppers.select("customer_key"), "customer_key", "left_anti")
-    unknown = write_table(unknown.where(F.col("customer_key").isNotNull()).select("customer_key", F.lit(True).alias("_unknown_customer")),
+    unknown = write_table(unknown_customers(lines, shoppers).select("customer_key", F.lit(True).alias("_unknown_customer")),
                           run_folder(lines.sparkSession, "unknown-customers"))
     product_keys = catalog.select("product_key", F.xxhash64("product_key").alias("_product_found")).distinct()
     joined = (lines.join(unknown, on="customer_key", how="left")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions import partitions
-from shoplens.operators.quality import flag_lines
+from shoplens.operators.quality import flag_lines, inconsistent_orders, unknown_customers
 from shoplens.plans import queries as q
 from shoplens.sources.star import load_star
 
@@ -100,3 +100,23 @@ def test_lines_are_not_shuffled_to_find_unknown_customers(spark, data_root):
         assert not [line for line in plan_of(flagged).splitlines() if "Exchange hashpartitioning(customer_key" in line]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_more_lines_mean_more_tasks_to_compare_orders(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 3)
+    lines = spark.createDataFrame(
+        [("A", 1, "2022-01-01"), ("A", 2, "2022-01-01"), ("B", 1, "2022-01-01"), ("B", 1, "2022-01-02"), ("C", 1, "2022-01-01"),
+         ("C", None, "2022-01-01"), ("D", None, None)], "order_number string, customer_key long, order_date string")
+    orders = inconsistent_orders(lines)
+    assert sorted(tuple(row) for row in orders.collect()) == [("A", True, False), ("B", False, True)]
+    assert re.search(r"hashpartitioning\(order_number.*, 3\), REPARTITION_BY_NUM", plan_of(orders))
+
+
+def test_shoppers_are_not_sent_to_every_task_to_find_unknown_customers(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 3)
+    lines = spark.createDataFrame([(1,), (1,), (2,), (3,), (3,), (None,)], "customer_key long")
+    shoppers = spark.createDataFrame([(1,), (1,), (4,), (None,)], "customer_key long")
+    unknown = unknown_customers(lines, shoppers)
+    assert sorted(row["customer_key"] for row in unknown.collect()) == [2, 3]
+    plan = plan_of(unknown)
+    assert "Broadcast" not in plan and re.search(r"hashpartitioning\(customer_key.*, 3\), REPARTITION_BY_NUM", plan)
